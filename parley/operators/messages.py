@@ -130,7 +130,7 @@ def user_dimension(df: DataFrame) -> DataFrame:
         for f in USER_FIELDS])
 
 
-def _user_export_columns():
+def user_export_columns():
     u = F.col("user")
     return [
         u.getField("id").alias("id"),
@@ -146,7 +146,7 @@ def _user_export_columns():
 
 def user_export_rows(df: DataFrame) -> DataFrame:
     """Distinct exported sender fields with typed flags; a changed record gives several rows."""
-    return df.filter(F.col("user").isNotNull()).select(_user_export_columns()).distinct()
+    return df.filter(F.col("user").isNotNull()).select(user_export_columns()).distinct()
 
 
 def newest_first_order():

@@ -9,10 +9,16 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 from collections.abc import Iterable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# Tasks run these writers on executors, which need not have this package
+# installed: ship the module's functions with the task instead of by name.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _filesystem(uri: str):
     """A pyarrow filesystem and the path inside it for a local path or URI."""
