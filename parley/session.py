@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,6 +41,10 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no other machines to share with.
+        path = tempfile.mkdtemp(prefix="parley-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise ValueError(
             "spark.checkpoint.dir is not set; parley needs a shared folder "
