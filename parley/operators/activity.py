@@ -49,14 +49,16 @@ def recrawl_duplicates(df: DataFrame) -> DataFrame:
     """Files holding a message already landed in an earlier-crawled file.
 
     Groups are found with an aggregate (the original is the least
-    ``(crawling_date, path)``), then joined back on the null-safe message key,
+    ``(crawling_date, path)``, an unknown crawl time counting as latest), then
+    joined back on the null-safe message key,
     so a large group is combined map-side instead of sorted in one window.
     """
     rows = (df.filter(F.col("message_text").isNotNull())
             .select("path", "crawling_date", "dialog", "message_date", "message_text",
                     F.col("user.id").alias("_uid")))
     groups = (rows.groupBy(*MESSAGE_KEY)
-              .agg(F.min(F.struct("crawling_date", "path")).alias("_orig"),
+              .agg(F.min(F.struct(F.col("crawling_date").isNull().alias("_unknown"),
+                                  "crawling_date", "path")).alias("_orig"),
                    F.count(F.lit(1)).alias("copies"))
               .filter(F.col("copies") > 1))
     g = groups.alias("g")
