@@ -18,4 +18,12 @@ Layout:
 * ``parley.streaming``  incremental versions of the jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run inside tasks (pandas kernels, partition writers, state
+# updates) are shipped by value, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

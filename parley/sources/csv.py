@@ -2,21 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-def read_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Reads header CSV files; ``infer`` types the columns from their values.
 
-    White space inside fields is kept, quoted commas stay in their field and
-    empty unquoted fields read as null. Type inference costs an extra pass,
-    so large recurring loads should pass a schema instead.
-    """
+def _reader(spark: SparkSession):
     return (spark.read
             .option("header", True)
-            .option("inferSchema", infer)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("multiLine", True)
-            .option("escape", '"')
-            .csv(path))
+            .option("escape", '"'))
+
+
+def read_csv(spark: SparkSession, path: str, infer: bool = False,
+             text_columns: Iterable[str] = ()) -> DataFrame:
+    """Reads header CSV files; ``infer`` types the columns from their values.
+
+    White space inside fields is kept, quoted commas stay in their field and
+    empty unquoted fields read as null. Columns named in ``text_columns``
+    (codes and identifiers) stay strings even when every value looks numeric,
+    so leading zeros and code formats survive. Inference costs an extra pass;
+    recurring loads should pass a fixed schema instead.
+    """
+    if not infer:
+        return _reader(spark).csv(path)
+    inferred = _reader(spark).option("inferSchema", True).csv(path).schema
+    keep = set(text_columns)
+    if not keep:
+        return _reader(spark).option("inferSchema", True).csv(path)
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in keep else f.dataType)
+                           for f in inferred.fields])
+    return _reader(spark).schema(schema).csv(path)
