@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from parley.functions import STOP_WORDS_UK
 from parley.operators.joins import bounded_broadcast
 from parley.operators.text import clean_terms_long, lemma_table, lemmatize_long
+from parley.session import materialize
 
 # Term statistics tables broadcast back to the term rows only below this size.
 MAX_BROADCAST_TERMS = 2_000_000
@@ -61,7 +62,8 @@ def tf_idf_scores(docs: DataFrame, dictionary: DataFrame, min_doc_freq: int = 0,
     """
     docs = by_document(docs)
     n_docs = docs.count()
-    tf = term_frequencies(clean_terms_long(docs, dictionary, min_length))
+    # Read twice (term statistics and the join back), so it is computed once.
+    tf = materialize(term_frequencies(clean_terms_long(docs, dictionary, min_length)))
     return tf_idf(with_term_statistics(tf), n_docs, min_doc_freq)
 
 

@@ -60,8 +60,14 @@ def lemmatize_long(tokens_long: DataFrame, dictionary: DataFrame,
 
 
 def explode_tokens(docs: DataFrame, tokens_col: str = "tokens") -> DataFrame:
-    """One ``(path, pos, token)`` row per token occurrence."""
-    return docs.select("path", F.posexplode(tokens_col).alias("pos", "token"))
+    """One ``(path, pos, token)`` row per token occurrence.
+
+    The outer generator plus a null filter is used on purpose: for a plain
+    ``posexplode`` Catalyst infers ``size(tokens) > 0`` and pushes it below
+    the projection, which would run the tokenizing regex twice per row.
+    """
+    return (docs.select("path", F.posexplode_outer(tokens_col).alias("pos", "token"))
+            .filter(F.col("pos").isNotNull()))
 
 
 def regroup(long_df: DataFrame, docs: DataFrame, value: Column, out: str) -> DataFrame:

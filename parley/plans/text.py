@@ -11,7 +11,7 @@ from parley.functions import parse_day
 from parley.operators import keywords as K
 from parley.operators import text as X
 from parley.plans.messages import DEFAULT_SENDER, chat_messages
-from parley.session import run_dir
+from parley.session import materialize, run_dir
 from parley.sources import read_input, read_json_lines, write_json
 
 
@@ -80,7 +80,7 @@ def extract_keywords(spark: SparkSession, tables_dir: str, sender_id: str = DEFA
     docs = K.by_document(X.documents(msgs))
     n_docs = docs.count()
     dictionary = lemma_forms(spark, tables_dir)
-    terms = X.clean_terms_long(docs, dictionary, min_length)
+    terms = materialize(X.clean_terms_long(docs, dictionary, min_length))
     scores = K.tf_idf(K.with_term_statistics(K.term_frequencies(terms)), n_docs)
     keywords = K.keyword_arrays(docs, K.top_keywords(scores, k, min_score))
     tokens = X.regroup(terms, docs, F.col("term"), "tokens")
