@@ -10,6 +10,7 @@ outputs.
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -27,6 +28,7 @@ from parley.operators.labels import is_labelled, with_dataset
 
 TOXIC = "toxic"
 NUM_FEATURES = 1 << 18
+TRAIN_ROWS_PER_PARTITION = 100_000
 
 
 def text_feature_stages(text_col: str = "message_text", num_features: int = NUM_FEATURES,
@@ -52,11 +54,23 @@ def training_pairs(store: DataFrame) -> DataFrame:
     return store.filter(is_labelled()).select("message_text", "category").distinct()
 
 
+def training_partitions(df: DataFrame, rows_per_partition: int = TRAIN_ROWS_PER_PARTITION) -> DataFrame:
+    """Spreads training rows over ``ceil(rows / rows_per_partition)`` partitions.
+
+    Each optimizer iteration is one distributed pass; a small label set split
+    over many partitions pays task overhead on every pass, a large one needs
+    the parallelism.
+    """
+    rows = df.count()
+    return df.repartition(max(1, math.ceil(rows / rows_per_partition)))
+
+
 def train_toxicity(pairs: DataFrame, reg: float = 0.01) -> PipelineModel:
     """Binary model: ``toxic`` against every other category."""
+    pairs = training_partitions(pairs)
     data = pairs.withColumn("label", (F.col("category") == F.lit(TOXIC)).cast("double"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
-                            elasticNetParam=0.0, maxIter=40)
+                            elasticNetParam=0.0, maxIter=20)
     return Pipeline(stages=text_feature_stages() + [lr]).fit(data)
 
 
@@ -88,13 +102,14 @@ def toxicity_by_dialog(scored: DataFrame, threshold: float = 0.98) -> DataFrame:
             .withColumn("rate", F.try_divide(F.col("toxic") * F.lit(100.0), F.col("scored"))))
 
 
-def train_classifier(pairs: DataFrame, reg: float = 0.001, max_iter: int = 40) -> PipelineModel:
+def train_classifier(pairs: DataFrame, reg: float = 0.001, max_iter: int = 20) -> PipelineModel:
     """Single-label multi-class model over the categories present in ``pairs``.
 
     Categories are indexed by frequency for training only; the saved pipeline
     holds the feature stages, the model and the index-to-name mapping, so
     scoring needs no label column and drops no row.
     """
+    pairs = training_partitions(pairs)
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip").fit(pairs)
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                             regParam=reg, elasticNetParam=0.0, maxIter=max_iter)

@@ -108,17 +108,22 @@ def keyword_search(docs: DataFrame, dictionary: DataFrame, terms: Iterable[str],
                    k: int = 10) -> DataFrame:
     """``(rank, path, score)``: the ``k`` documents with the highest summed TF-IDF of the query terms.
 
-    Query terms go through the same dictionary and are de-duplicated; the
-    search keeps only their postings, so the final ordering sees matches only.
+    Query terms go through the same dictionary and are de-duplicated. Only
+    postings of the query terms are counted: their document frequencies need
+    nothing else, and ``N`` is a plain document count, so the search never
+    aggregates the whole vocabulary.
     """
     spark = docs.sparkSession
     query = spark.createDataFrame([(t,) for t in dict.fromkeys(terms)], "token string")
     wanted = (lemmatize_long(query, lemma_table(dictionary)).select(F.col("lemma").alias("term"))
               .distinct())
-    scores = tf_idf_scores(docs, dictionary)
-    hits = (scores.join(F.broadcast(wanted), "term", "left_semi")
-            .groupBy("path").agg(F.sum("score").alias("score")))
+    docs = by_document(docs)
+    n_docs = docs.count()
+    postings = clean_terms_long(docs, dictionary).join(F.broadcast(wanted), "term", "left_semi")
+    scores = tf_idf(with_term_statistics(term_frequencies(postings)), n_docs)
+    hits = scores.groupBy("path").agg(F.sum("score").alias("score"))
     best = hits.orderBy(F.round("score", 9).desc(), F.col("path").asc()).limit(k)
+    # At most k rows remain, so ranking them in one partition is bounded.
     order = Window.orderBy(F.round("score", 9).desc(), F.col("path").asc())
     return best.select(F.row_number().over(order).alias("rank"), "path", "score")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parley.operators import classify as C
 from parley.operators.labels import is_labelled
+from parley.operators.partitioning import spread
 from parley.plans.labels import DEFAULT_SEED, label_store
 from parley.plans.messages import DEFAULT_SENDER, chat_messages
 from parley.session import run_dir
@@ -16,7 +17,8 @@ STORE_CATEGORIES = ["food", "schedule", "toxic", "children"]
 
 
 def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return chat_messages(spark, tables_dir).filter(F.col("message_text").isNotNull())
+    """Messages with text, spread over the cluster's cores for row-wise scoring."""
+    return spread(chat_messages(spark, tables_dir).filter(F.col("message_text").isNotNull()))
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str, seed: str = DEFAULT_SEED):

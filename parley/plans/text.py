@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from parley.functions import parse_day
 from parley.operators import keywords as K
 from parley.operators import text as X
+from parley.operators.partitioning import spread
 from parley.plans.messages import DEFAULT_SENDER, chat_messages
 from parley.session import materialize, run_dir
 from parley.sources import read_input, read_json_lines, write_json
@@ -24,6 +25,11 @@ def message_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.documents(chat_messages(spark, tables_dir))
 
 
+def row_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(path, text)`` spread over the cores, for row-wise text work without a shuffle."""
+    return spread(message_documents(spark, tables_dir))
+
+
 def sender_documents(spark: SparkSession, tables_dir: str, sender_id: str) -> DataFrame:
     """``(path, text)`` for one sender's messages with text."""
     msgs = chat_messages(spark, tables_dir).filter(F.col("user.id") == F.lit(sender_id))
@@ -31,7 +37,7 @@ def sender_documents(spark: SparkSession, tables_dir: str, sender_id: str) -> Da
 
 
 def tokenize_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.tokenize_words(message_documents(spark, tables_dir)).select("path", "tokens")
+    return X.tokenize_words(row_documents(spark, tables_dir)).select("path", "tokens")
 
 
 def lemmatize_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,19 +145,19 @@ def top_terms_by_dialog(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
 
 
 def remove_stop_words(spark: SparkSession, tables_dir: str, extra: Iterable[str] = ()) -> DataFrame:
-    return X.remove_stop_words(message_documents(spark, tables_dir), extra)
+    return X.remove_stop_words(row_documents(spark, tables_dir), extra)
 
 
 def word_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.word_ngrams(message_documents(spark, tables_dir))
+    return X.word_ngrams(row_documents(spark, tables_dir))
 
 
 def analyze_text(spark: SparkSession, tables_dir: str, analyzer: str = "standard") -> DataFrame:
-    return X.analyze_text(message_documents(spark, tables_dir), analyzer)
+    return X.analyze_text(row_documents(spark, tables_dir), analyzer)
 
 
 def hashed_term_counts(spark: SparkSession, tables_dir: str, num_features: int = 10000) -> DataFrame:
-    return X.hashed_term_counts(message_documents(spark, tables_dir), num_features)
+    return X.hashed_term_counts(row_documents(spark, tables_dir), num_features)
 
 
 # --- invoice descriptions, as the feature studies tokenize them ---------------------
