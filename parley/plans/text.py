@@ -144,6 +144,28 @@ def top_terms_by_dialog(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
             .select("dialog", "rank", "term", "occurrences", "documents"))
 
 
+def sender_keyword_profile(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each sender's ``k`` most characteristic terms: summed TF-IDF over the sender's messages.
+
+    Scores come from the whole archive (every message with text is a
+    document). Term scores are summed per (sender, term) before ranking, so a
+    sender with a large share of all messages contributes one row per term to
+    its ranking window, never one row per message.
+    """
+    msgs = chat_messages(spark, tables_dir)
+    scores = K.tf_idf_scores(X.documents(msgs), lemma_forms(spark, tables_dir))
+    senders = msgs.filter(F.col("user.id").isNotNull()).select(
+        "path", F.col("user.id").alias("user_id"))
+    totals = (scores.join(senders, "path")
+              .groupBy("user_id", "term")
+              .agg(F.sum("score").alias("score"), F.count(F.lit(1)).alias("messages")))
+    order = Window.partitionBy("user_id").orderBy(
+        F.round("score", 9).desc(), F.col("messages").desc(), F.col("term").asc())
+    return (totals.withColumn("rank", F.row_number().over(order))
+            .filter(F.col("rank") <= F.lit(k))
+            .select("user_id", "rank", "term", "score", "messages"))
+
+
 def remove_stop_words(spark: SparkSession, tables_dir: str, extra: Iterable[str] = ()) -> DataFrame:
     return X.remove_stop_words(row_documents(spark, tables_dir), extra)
 
