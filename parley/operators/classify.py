@@ -190,13 +190,20 @@ def held_out(pairs: DataFrame, seed: str = "45") -> tuple[DataFrame, DataFrame]:
 # --- sentence vectors -----------------------------------------------------------
 
 def fit_encoder(texts: DataFrame, size: int = 64, min_count: int = 2, seed: int = 7,
-                text_col: str = "message_text") -> PipelineModel:
-    """A sentence encoder learned from the corpus: Word2Vec word vectors averaged per text."""
+                text_col: str = "message_text", max_partitions: int = 64) -> PipelineModel:
+    """A sentence encoder learned from the corpus: Word2Vec word vectors averaged per text.
+
+    Word2Vec trains one model per partition and averages them, so the
+    partition count sets the training parallelism; it follows the cluster's
+    cores up to ``max_partitions``. The vocabulary (words seen at least
+    ``min_count`` times) is held by the driver.
+    """
+    partitions = max(1, min(texts.sparkSession.sparkContext.defaultParallelism, max_partitions))
     stages = [
         RegexTokenizer(inputCol=text_col, outputCol="_words", pattern=WORD_PATTERN,
                        gaps=False, toLowercase=True),
         Word2Vec(inputCol="_words", outputCol="_vec", vectorSize=size, minCount=min_count,
-                 seed=seed, maxIter=1, numPartitions=1),
+                 seed=seed, maxIter=1, numPartitions=partitions),
     ]
     return Pipeline(stages=stages).fit(texts)
 
