@@ -206,7 +206,8 @@ def approximate_neighbors(vectors: DataFrame, k: int = 3, probes: int | None = N
         c = min(clusters or max(1, int(math.sqrt(n))), MAX_CLUSTERS)
         unit = part.withColumn("_u", array_to_vector(F.transform(
             "vec", lambda x: x / F.sqrt(F.aggregate("vec", F.lit(0.0), lambda a, y: a + y * y)))))
-        model = KMeans(k=min(c, n), featuresCol="_u", seed=seed, maxIter=10,
+        # Coarse clusters suffice: the probe count is tuned to the recall target afterwards.
+        model = KMeans(k=min(c, n), featuresCol="_u", seed=seed, maxIter=5, initMode="random",
                        distanceMeasure="cosine").fit(unit)
         centres = np.vstack([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
         all_probes = part.mapInPandas(_probe_assigner(centres, len(centres)),
