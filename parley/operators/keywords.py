@@ -151,7 +151,9 @@ def candidate_phrases(docs: DataFrame, stop_words: Iterable[str] = STOP_WORDS_UK
                                  .otherwise(w)), " "),
         f" ?{_STOP_MARK} ?")))
     phrases = F.filter(runs, lambda p: p != "")
-    return (docs.select("path", F.posexplode(phrases).alias("cand", "phrase"))
+    # Outer generator plus null filter: keeps Catalyst from evaluating the phrase split twice.
+    return (docs.select("path", F.posexplode_outer(phrases).alias("cand", "phrase"))
+            .filter(F.col("cand").isNotNull())
             .withColumn("words", F.split("phrase", " "))
             .withColumn("n_words", F.size("words")))
 
@@ -164,13 +166,12 @@ def key_phrases(docs: DataFrame, k: int = 3, stop_words: Iterable[str] = STOP_WO
     without candidates get an empty array.
     """
     docs = by_document(docs)
-    cands = candidate_phrases(docs, stop_words)
-    word_rows = cands.select("path", "cand", "n_words", F.explode("words").alias("word"))
+    cands = materialize(candidate_phrases(docs, stop_words))
+    word_rows = cands.select("path", "cand", "phrase", "n_words", F.explode("words").alias("word"))
     stats = (word_rows.groupBy("word")
              .agg((F.sum("n_words") / F.count(F.lit(1))).alias("ratio")))
     scored_words = word_rows.join(bounded_broadcast(stats, MAX_BROADCAST_TERMS), "word")
-    phrase_scores = (scored_words.groupBy("path", "cand").agg(F.sum("ratio").alias("score"))
-                     .join(cands.select("path", "cand", "phrase"), ["path", "cand"])
+    phrase_scores = (scored_words.groupBy("path", "cand", "phrase").agg(F.sum("ratio").alias("score"))
                      .groupBy("path", "phrase").agg(F.max("score").alias("score")))
     order = Window.partitionBy("path").orderBy(F.round("score", 9).desc(), F.col("phrase").asc())
     ranked = (phrase_scores.withColumn("rank", F.row_number().over(order))

@@ -59,14 +59,14 @@ def lemmatize_long(tokens_long: DataFrame, dictionary: DataFrame,
     return joined.withColumn("lemma", F.coalesce(F.col("lemma"), F.col(token_col))).drop("form")
 
 
-def explode_tokens(docs: DataFrame, tokens_col: str = "tokens") -> DataFrame:
-    """One ``(path, pos, token)`` row per token occurrence.
+def explode_tokens(docs: DataFrame, tokens_col: str = "tokens", keep: tuple = ()) -> DataFrame:
+    """One ``(path, *keep, pos, token)`` row per token occurrence.
 
     The outer generator plus a null filter is used on purpose: for a plain
     ``posexplode`` Catalyst infers ``size(tokens) > 0`` and pushes it below
     the projection, which would run the tokenizing regex twice per row.
     """
-    return (docs.select("path", F.posexplode_outer(tokens_col).alias("pos", "token"))
+    return (docs.select("path", *keep, F.posexplode_outer(tokens_col).alias("pos", "token"))
             .filter(F.col("pos").isNotNull()))
 
 
@@ -90,16 +90,17 @@ def lemmatize(docs: DataFrame, dictionary: DataFrame) -> DataFrame:
     return regroup(long_df, docs, F.col("lemma"), "lemmas")
 
 
-def clean_terms_long(docs: DataFrame, dictionary: DataFrame, min_length: int = 4) -> DataFrame:
-    """``(path, pos, term)`` for cleaned lemmas: long enough and free of ASCII digits.
+def clean_terms_long(docs: DataFrame, dictionary: DataFrame, min_length: int = 4,
+                     keep: tuple = ()) -> DataFrame:
+    """``(path, *keep, pos, term)`` for cleaned lemmas: long enough and free of ASCII digits.
 
     The order is tokenize, lemmatize, then filter; length counts code points of
-    the lemma.
+    the lemma. ``keep`` names document columns carried along with each term.
     """
-    long_df = lemmatize_long(explode_tokens(tokenize_words(docs)), lemma_table(dictionary))
+    long_df = lemmatize_long(explode_tokens(tokenize_words(docs), keep=keep), lemma_table(dictionary))
     lemma = F.col("lemma")
     return (long_df.filter((F.length(lemma) >= min_length) & ~lemma.rlike("[0-9]"))
-            .select("path", "pos", lemma.alias("term")))
+            .select("path", *keep, "pos", lemma.alias("term")))
 
 
 def clean_tokens(docs: DataFrame, dictionary: DataFrame, min_length: int = 4) -> DataFrame:

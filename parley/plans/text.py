@@ -132,9 +132,10 @@ def top_terms_by_dialog(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     """
     msgs = chat_messages(spark, tables_dir).filter(
         F.col("dialog").isNotNull() & F.col("message_text").isNotNull())
-    docs = msgs.select("path", "dialog", F.col("message_text").alias("text"))
-    terms = X.clean_terms_long(docs.select("path", "text"), lemma_forms(spark, tables_dir))
-    per_doc = K.term_frequencies(terms).join(docs.select("path", "dialog"), "path")
+    docs = K.by_document(msgs.select("path", "dialog", F.col("message_text").alias("text")))
+    terms = X.clean_terms_long(docs, lemma_forms(spark, tables_dir), keep=("dialog",))
+    # Per document first (no shuffle: documents are partitioned by path), then per chat.
+    per_doc = terms.groupBy("path", "dialog", "term").agg(F.count(F.lit(1)).alias("tf"))
     totals = per_doc.groupBy("dialog", "term").agg(
         F.sum("tf").alias("occurrences"), F.count(F.lit(1)).alias("documents"))
     order = Window.partitionBy("dialog").orderBy(
