@@ -94,14 +94,23 @@ def toxicity_rate(scored: DataFrame, threshold: float = 0.98) -> DataFrame:
     ).withColumn("rate", F.try_divide(F.col("toxic") * F.lit(100.0), F.col("total")))
 
 
-def toxicity_by_dialog(scored: DataFrame, threshold: float = 0.98) -> DataFrame:
-    """Scored rows, toxic rows and toxicity percentage per chat (null chats form one row)."""
-    return (scored.groupBy("dialog")
+def toxicity_by(scored: DataFrame, keys: list, threshold: float = 0.98) -> DataFrame:
+    """Scored rows, toxic rows and toxicity percentage per group of ``keys``.
+
+    Counts combine on each partition before the shuffle, so a group holding a
+    large share of the rows does not concentrate raw rows in one task.
+    """
+    return (scored.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("scored"),
                  F.count_if(F.col("toxicity") > F.lit(threshold)).alias("toxic"))
             .withColumn("rate", F.try_divide(F.col("toxic") * F.lit(100.0), F.col("scored"))))
 
 
+def toxicity_by_dialog(scored: DataFrame, threshold: float = 0.98) -> DataFrame:
+    """Scored rows, toxic rows and toxicity percentage per chat (null chats form one row)."""
+    return toxicity_by(scored, ["dialog"], threshold)
+
+
 def train_classifier(pairs: DataFrame, reg: float = 0.001, max_iter: int = 20) -> PipelineModel:
     """Single-label multi-class model over the categories present in ``pairs``.
 

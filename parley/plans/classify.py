@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parley.functions import parse_day
 from parley.operators import classify as C
 from parley.operators.labels import is_labelled
 from parley.operators.partitioning import spread
@@ -42,6 +43,19 @@ def toxicity_by_dialog(spark: SparkSession, tables_dir: str, threshold: float =
     return C.toxicity_by_dialog(scored, threshold)
 
 
+def sender_toxicity_trend(spark: SparkSession, tables_dir: str, threshold: float = 0.98) -> DataFrame:
+    """Per sender and message month: scored messages, toxic ones and the toxicity percentage.
+
+    Follows each sender's toxicity over time instead of one overall rate.
+    Messages without a sender or a valid day are left out.
+    """
+    scored = C.score_toxicity(_texts(spark, tables_dir), toxicity_model(spark, tables_dir))
+    rows = (scored.select(F.col("user.id").alias("user_id"),
+                          F.trunc(parse_day("message_date"), "month").alias("month"), "toxicity")
+            .filter(F.col("user_id").isNotNull() & F.col("month").isNotNull()))
+    return C.toxicity_by(rows, ["user_id", "month"], threshold)
+
+
 SCORED_SCHEMA = "path string, dialog string, message_date string, message_text string, toxicity double"
 
 
@@ -158,6 +172,24 @@ def category_distribution(spark: SparkSession, tables_dir: str, path: str | None
     return C.category_distribution(predictions, "category")
 
 
+def label_drift_by_month(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Per message month, each predicted category's message count and share of the month.
+
+    Shows how the mix of categories moves over time, a signal for
+    retraining beyond the labelled-count rule. Months come from valid days.
+    """
+    predictions = train_and_classify(spark, tables_dir, path)
+    months = chat_messages(spark, tables_dir).select(
+        "path", F.trunc(parse_day("message_date"), "month").alias("month"))
+    counts = (predictions.join(months, "path").filter(F.col("month").isNotNull())
+              .groupBy("month", "category").agg(F.count(F.lit(1)).alias("messages")))
+    totals = counts.groupBy("month").agg(F.sum("messages").alias("_month_total"))
+    # One row per month: small enough to join back without shuffling the counts twice.
+    return (counts.join(F.broadcast(totals), "month")
+            .select("month", "category", "messages",
+                    (F.col("messages") / F.col("_month_total")).alias("share")))
+
+
 def embed_messages(spark: SparkSession, tables_dir: str, size: int = 64) -> DataFrame:
     """A fixed-length vector per message from an encoder learned on the archive's texts."""
     texts = _texts(spark, tables_dir).select("path", "message_text")

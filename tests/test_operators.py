@@ -136,6 +136,16 @@ def test_toxicity_rate_and_threshold(spark):
     assert (row["total"], row["toxic"], row["rate"]) == (0, 0, None)
 
 
+def test_toxicity_by_groups_on_given_scores(spark):
+    scored = spark.createDataFrame(
+        [("u1", "2024-01", 0.99), ("u1", "2024-01", 0.98), ("u1", "2024-02", 0.5), (None, "2024-01", 1.0)],
+        "user_id string, month string, toxicity double")
+    rows = {(r["user_id"], r["month"]): (r["scored"], r["toxic"], r["rate"])
+            for r in C.toxicity_by(scored, ["user_id", "month"]).collect()}
+    assert rows == {("u1", "2024-01"): (2, 1, 50.0), ("u1", "2024-02"): (1, 0, 0.0),
+                    (None, "2024-01"): (1, 1, 100.0)}
+
+
 def test_evaluate_counts(spark):
     preds = spark.createDataFrame([("a", "a"), ("a", "b"), ("b", "b")], "category string, predicted string")
     rows = {r["category"]: r for r in C.evaluate(preds).collect()}
