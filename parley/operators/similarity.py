@@ -96,6 +96,11 @@ def exact_neighbors(vectors: DataFrame, k: int = 3, block_rows: int = 2048) -> D
     each vector is sent to the ``B`` block pairs it belongs to, and each pair
     is one task of at most about ``2 * block_rows`` rows.
     """
+    return _rank_candidates(exact_candidates(vectors, k, block_rows), k)
+
+
+def exact_candidates(vectors: DataFrame, k: int = 3, block_rows: int = 2048) -> DataFrame:
+    """Per block pair, the best ``k`` candidates of every vector (before the final ranking)."""
     counts = vectors.groupBy("dim").agg(F.count(F.lit(1)).alias("_n"))
     blocks = counts.select("dim", F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows))
                            .cast("int").alias("_blocks"))
@@ -104,10 +109,9 @@ def exact_neighbors(vectors: DataFrame, k: int = 3, block_rows: int = 2048) -> D
               .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
               .withColumn("_lo", F.least("_block", "_other"))
               .withColumn("_hi", F.greatest("_block", "_other")))
-    candidates = (tagged.select("dim", "_lo", "_hi", "_block", "vec_id", "vec")
-                  .groupBy("dim", "_lo", "_hi")
-                  .applyInPandas(_block_pair_kernel(k), CANDIDATE_SCHEMA))
-    return _rank_candidates(candidates, k)
+    return (tagged.select("dim", "_lo", "_hi", "_block", "vec_id", "vec")
+            .groupBy("dim", "_lo", "_hi")
+            .applyInPandas(_block_pair_kernel(k), CANDIDATE_SCHEMA))
 
 
 def _probe_kernel(k: int):
@@ -188,7 +192,7 @@ def choose_probes(part: DataFrame, assigned: DataFrame, centres: np.ndarray, k:
 def approximate_neighbors(vectors: DataFrame, k: int = 3, probes: int | None = None,
                           clusters: int | None = None, chunk_rows: int = 2048,
                           seed: int = 11, target_recall: float = 0.97,
-                          sample_rows: int = 256) -> DataFrame:
+                          sample_rows: int = 256, exact_below: int = 20_000) -> DataFrame:
     """``(vec_id, rank, neighbor_id, cosine)`` from a clustered (inverted-file) search.
 
     Every reported cosine is exact for its pair. Recall depends on ``probes``
@@ -197,12 +201,17 @@ def approximate_neighbors(vectors: DataFrame, k: int = 3, probes: int | None = N
     clustered data is searched more widely. The number of clusters is by default
     about the square root of the vector count and at most ``MAX_CLUSTERS``,
     so the centre matrix shipped to tasks stays bounded. Vectors of
-    different lengths are searched separately.
+    different lengths are searched separately. Below ``exact_below`` vectors
+    of one length the exact blockwise search is cheaper than fitting
+    clusters, and it is used instead (its recall is 1).
     """
     results = []
     for (dim,) in vectors.select("dim").distinct().collect():
         part = vectors.filter(F.col("dim") == dim)
         n = part.count()
+        if n <= exact_below:
+            results.append(exact_candidates(part, k))
+            continue
         c = min(clusters or max(1, int(math.sqrt(n))), MAX_CLUSTERS)
         unit = part.withColumn("_u", array_to_vector(F.transform(
             "vec", lambda x: x / F.sqrt(F.aggregate("vec", F.lit(0.0), lambda a, y: a + y * y)))))

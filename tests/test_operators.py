@@ -378,6 +378,29 @@ def test_exact_neighbors_match_brute_force(spark):
     assert (999, 1) not in got
 
 
+def test_clustered_search_meets_its_recall_target(spark):
+    import numpy as np
+    from parley.operators.similarity import approximate_neighbors, exact_neighbors, usable_vectors
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(12, 16))
+    vecs = np.vstack([c + 0.3 * rng.normal(size=(60, 16)) for c in centres])
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vecs)],
+                               "vec_id long, embedding array<double>")
+    vectors = usable_vectors(df)
+    exact = {}
+    for r in exact_neighbors(vectors, 3).collect():
+        exact.setdefault(r["vec_id"], set()).add(r["neighbor_id"])
+    approx = approximate_neighbors(vectors, 3, exact_below=0, chunk_rows=50).collect()
+    found = {}
+    unit = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
+    for r in approx:
+        found.setdefault(r["vec_id"], set()).add(r["neighbor_id"])
+        assert r["neighbor_id"] != r["vec_id"]
+        assert r["cosine"] == pytest.approx(float(unit[r["vec_id"]] @ unit[r["neighbor_id"]]), abs=1e-6)
+    recall = np.mean([len(exact[v] & found.get(v, set())) / len(exact[v]) for v in exact])
+    assert recall >= 0.9
+
+
 def test_backlog_job_rerun_adds_nothing(spark, tmp_path):
     from parley.plans.labels import refresh_label_backlog_job
     msgs = messages(spark, [dict(path="a", dialog="d", message_text="t1", user=user("s")),
