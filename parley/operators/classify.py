@@ -69,8 +69,9 @@ def train_toxicity(pairs: DataFrame, reg: float = 0.01) -> PipelineModel:
     """Binary model: ``toxic`` against every other category."""
     pairs = training_partitions(pairs)
     data = pairs.withColumn("label", (F.col("category") == F.lit(TOXIC)).cast("double"))
+    # IDF weights already scale the features, so the optimizer works on them as they are.
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
-                            elasticNetParam=0.0, maxIter=20)
+                            elasticNetParam=0.0, maxIter=20, standardization=False)
     return Pipeline(stages=text_feature_stages() + [lr]).fit(data)
 
 
@@ -121,7 +122,8 @@ def train_classifier(pairs: DataFrame, reg: float = 0.001, max_iter: int = 20) -
     pairs = training_partitions(pairs)
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip").fit(pairs)
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                            regParam=reg, elasticNetParam=0.0, maxIter=max_iter)
+                            regParam=reg, elasticNetParam=0.0, maxIter=max_iter,
+                            standardization=False)
     fitted = Pipeline(stages=text_feature_stages() + [lr]).fit(indexer.transform(pairs))
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
     return PipelineModel(stages=fitted.stages + [back])

@@ -428,6 +428,7 @@ def test_models_beat_baselines_and_reload(spark, data_root, tmp_path):
     accuracy = predicted.agg(F.avg((F.col("predicted") == F.col("category")).cast("double"))).first()[0]
     majority = test.groupBy("category").count().agg(F.max("count") / F.sum("count")).first()[0]
     assert accuracy >= majority + 0.15
+    assert C.evaluate(predicted).agg(F.min("recall")).first()[0] > 0
     C.publish_model(model, str(tmp_path / "m"), 1, ["x"])
     again = C.classify(test, C.load_model(str(tmp_path / "m")))
     assert sorted(map(tuple, predicted.select("message_text", "predicted").collect())) == \
