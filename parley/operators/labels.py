@@ -100,7 +100,8 @@ def unlabelled_backlog(messages: DataFrame, store: DataFrame, sender_id: str) ->
     """
     left = (messages.filter(F.col("user.id") == F.lit(sender_id))
             .select("dialog", "message_date", "message_text", F.col("user.id").alias("user_id")))
-    right = store.filter(is_labelled()).select(*BACKLOG_KEY)
+    # Left rows all carry this sender's id, so only the sender's labelled rows can match.
+    right = store.filter(is_labelled() & (F.col("user_id") == F.lit(sender_id))).select(*BACKLOG_KEY)
     return left.subtract(right).withColumn("category", F.lit(UNLABELLED))
 
 
@@ -111,7 +112,8 @@ def refresh_backlog(messages: DataFrame, store: DataFrame | None, sender_id: str
     """
     candidates = sender_message_keys(messages, sender_id)
     if store is not None:
-        present = store.select(*BACKLOG_KEY)
+        # Candidates all carry this sender's id, so only the sender's store rows can match.
+        present = store.filter(F.col("user_id") == F.lit(sender_id)).select(*BACKLOG_KEY)
         cond = [candidates[k].eqNullSafe(present[k]) for k in BACKLOG_KEY]
         candidates = candidates.join(present, cond, "left_anti")
     return candidates.withColumn("category", F.lit(UNLABELLED))
