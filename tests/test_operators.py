@@ -163,6 +163,20 @@ def test_json_array_shards(spark):
     assert EX.json_array_shards(none, [F.col("k")], 2).count() == 0
 
 
+def test_file_exports_round_trip(spark, tmp_path):
+    from parley.sources import export_documents, export_json_arrays
+    shards = spark.createDataFrame([(0, 1, '[{"t":"Привіт 👋 \\"x\\"\\n"}]')], "shard int, n_rows long, json string")
+    export_json_arrays(shards, str(tmp_path / "arrays"))
+    raw = (tmp_path / "arrays" / "shard-00000.json").read_bytes()
+    assert raw[:2] in (b"\xff\xfe", b"\xfe\xff")
+    assert json.loads(raw.decode("utf-16")) == [{"t": 'Привіт 👋 "x"\n'}]
+    rows = spark.createDataFrame([("a.json", "line\nтекст"), ("b.json", '"q"')], "file_name string, message_text string")
+    export_documents(rows, str(tmp_path / "docs"))
+    export_documents(rows, str(tmp_path / "docs"))
+    assert sorted(p.name for p in (tmp_path / "docs").iterdir()) == ["a.json", "b.json"]
+    assert json.loads((tmp_path / "docs" / "a.json").read_text(encoding="utf-8")) == "line\nтекст"
+
+
 def test_export_omits_null_keys(spark):
     df = messages(spark, [dict(path="a", message_text=None, message_date="2024-01-01", user=user("1"))])
     row = EX.export_message_array(df).first()
