@@ -30,8 +30,10 @@ from parley.llm.blocks import Block, Hasher, blocks, mix
 MIN_BYTES = 50
 GRAM = 24
 #: Anchors that a task gathers before it hands them on.
-GATHERED = 1_500_000
+GATHERED = 700_000
 PACKED = "part int, kind int, a binary, b binary, c binary, d binary"
+#: Surroundings in one suffix array, if no single anchor has more.
+ARRAY_ROWS = 8_000
 ANCHOR, FOUND, AROUND = 0, 1, 2
 
 
@@ -62,11 +64,19 @@ def find_anchors(block: Block, hasher: Hasher, min_bytes: int) -> tuple[np.ndarr
     return at, mix(grams[at])
 
 
+def _press(values: np.ndarray) -> bytes:
+    return values.nbytes.to_bytes(8, "little") + pa.compress(np.ascontiguousarray(values).data.cast("B"), "zstd", asbytes=True) if values.size else b""
+
+
+def _release(packed: bytes, dtype: str) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd"), dtype) if packed else np.empty(0, dtype)
+
+
 def _deal(kind: int, part: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """One row for each part, with the part's share of every column as bytes."""
+    """One row for each part, with the part's share of every column as compressed bytes."""
     order = np.argsort(part, kind="stable")
     parts, first = np.unique(part[order], return_index=True)
-    cut = [[x.tobytes() for x in np.split(c[order], first[1:])] if len(parts) else [] for c in columns]
+    cut = [[_press(x) for x in np.split(c[order], first[1:])] if len(parts) else [] for c in columns]
     cut += [[b""] * len(parts)] * (4 - len(cut))
     return pa.RecordBatch.from_pydict({
         "part": pa.array(parts, pa.int32()), "kind": pa.array([kind] * len(parts), pa.int32()),
@@ -80,7 +90,7 @@ def _gather(batches, kinds: dict[int, list]) -> dict[int, list[np.ndarray]]:
         columns = [batch.column(c) for c in "abcd"]
         for i, kind in enumerate(batch.column("kind").to_pylist()):
             for parts, column, dtype in zip(held[kind], columns, kinds[kind]):
-                parts.append(np.frombuffer(column[i].as_py(), dtype))
+                parts.append(_release(column[i].as_py(), dtype))
     return {k: [np.concatenate(p) if p else np.empty(0, t) for p, t in zip(parts, kinds[k], strict=True)] for k, parts in held.items()}
 
 
@@ -245,9 +255,9 @@ def repeated_spans(texts: DataFrame, anchors: DataFrame, parts: int, min_bytes:
     size = reach + min_bytes
     deal_rows = lambda rows, low, high: _deal(FOUND, (rows.view(np.uint64) % np.uint64(parts)).astype(np.int32), rows, np.stack([low, high], 1).astype("<i4"))
 
-    def merge(around, places, hasher):
+    def merge(around, row, ids, where, hasher):
         """Of equal surroundings only those with the smallest id stay; the others are repeats as a whole."""
-        row, ids, at, left, right = (places[:, i] for i in range(5))
+        at, left, right = where.T
         flat = np.arange(len(around)) * size
         key = hasher.ranges(hasher.prefix(around.reshape(-1)), flat, flat + size) ^ mix((left << 8 | right).astype(np.uint64))
         order = np.lexsort((ids, key))
@@ -272,35 +282,37 @@ def repeated_spans(texts: DataFrame, anchors: DataFrame, parts: int, min_bytes:
                 cell = np.arange(size)
                 around = np.where((cell >= left[:, None]) & (cell < right[:, None]), around, 0)
                 names, ids = (np.asarray(batch.column(c)[rows]) for c in ("row_key", "doc_id"))
-                places = np.stack([names[owner], ids[owner], at - block.starts[owner], left, right], 1)
-                keep, spans = merge(around, places, hasher)
+                where = np.stack([at - block.starts[owner], left, right], 1).astype("<i4")
+                names, ids = names[owner], ids[owner]
+                keep, spans = merge(around, names, ids, where, hasher)
                 yield deal_rows(*spans)
-                around, places = around[keep], places[keep]
+                around, names, ids, where = around[keep], names[keep], ids[keep], where[keep]
                 flat = np.arange(len(around)) * size + reach
                 key = hasher.ranges(hasher.prefix(around.reshape(-1)), flat, flat + GRAM)
-                yield _deal(AROUND, (key % np.uint64(parts)).astype(np.int32), around, places)
+                yield _deal(AROUND, (key % np.uint64(parts)).astype(np.int32), around, names, ids, where)
 
     def compare(batches):
-        got = _gather(batches, {AROUND: ["u1", "<i8"], FOUND: ["<i8", "<i4"]})
-        around, places = got[AROUND][0].reshape(-1, size), got[AROUND][1].reshape(-1, 5)
+        got = _gather(batches, {AROUND: ["u1", "<i8", "<i8", "<i4"], FOUND: ["<i8", "<i4"]})
+        around, names, ids, where = got[AROUND]
+        around, where = around.reshape(-1, size), where.reshape(-1, 3)
         rows, spans = got[FOUND][0], got[FOUND][1].reshape(-1, 2)
         yield deal_rows(rows, spans[:, 0], spans[:, 1])
         if len(around):
-            keep, spans = merge(around, places, Hasher())
+            keep, spans = merge(around, names, ids, where, Hasher())
             yield deal_rows(*spans)
             # ranges of anchors, so that the suffix array of one range stays small
-            around, places = around[keep], places[keep]
+            around, names, ids, where = around[keep], names[keep], ids[keep], where[keep]
             hasher, flat = Hasher(), np.arange(len(around)) * size + reach
             key = hasher.ranges(hasher.prefix(around.reshape(-1)), flat, flat + GRAM)
             order = np.argsort(key)
             first, begin = np.append(_runs(key[order]), len(order)), 0
             while begin < len(order):
-                end = int(first[max(np.searchsorted(first, begin + 20_000, "right") - 1, np.searchsorted(first, begin, "right"))])
+                end = int(first[max(np.searchsorted(first, begin + ARRAY_ROWS, "right") - 1, np.searchsorted(first, begin, "right"))])
                 some, begin = order[begin:end], end
-                row, ids, at, left, right = places[some].T
-                low, high = repeated_around(around[some], left, right, ids, min_bytes)
+                at, left, right = where[some].T
+                low, high = repeated_around(around[some], left, right, ids[some], min_bytes)
                 real = low < high
-                yield deal_rows(row[real], (at + low)[real], (at + high)[real])
+                yield deal_rows(names[some][real], (at + low)[real], (at + high)[real])
 
     def by_row(batches):
         rows, spans = _gather(batches, {FOUND: ["<i8", "<i4"]})[FOUND]
@@ -365,9 +377,9 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                 out["n_bytes"].append(len(text))
                 out["n_removed"].append(len(text) - len(rest))
                 removed.append(joined)
-                kept.append(rest)
+                kept.append(hashlib.sha256(rest).hexdigest() if digests else rest)
             if digests:
-                out |= {"n_spans": pa.array([len(x) for x in removed], pa.int64()), "kept_sha256": pa.array([hashlib.sha256(x).hexdigest() for x in kept], pa.string())}
+                out |= {"n_spans": pa.array([len(x) for x in removed], pa.int64()), "kept_sha256": pa.array(kept, pa.string())}
             else:
                 span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
                 out |= {"spans": pa.array([[{"start": a, "end": b} for a, b in x] for x in removed], pa.list_(span)), "kept": pa.array(kept, pa.binary())}
