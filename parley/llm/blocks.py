@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
@@ -160,6 +160,18 @@ def add_up(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray
     return np.concatenate([np.frombuffer(r["counts"], np.int64).reshape(r["shape"]) for r in sorted(rows, key=lambda r: r["slice"])], axis=-1)
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Lowers the session's rows per Arrow batch where it has Spark's default."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(name) == "10000":
+        spark.conf.set(name, str(rows))
+
+
 def texts_of(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The two columns that text operators need, under fixed names, whatever else the table holds."""
+    """The two columns that text operators need, under fixed names, whatever else the table holds.
+
+    Texts are long, so workers get fewer of them at a time than Spark's default
+    of 10,000 rows, unless the session asks for a number of its own.
+    """
+    small_batches(df.sparkSession)
     return df.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parley.llm.blocks import Block, Hasher, blocks, mix
+from parley.llm.blocks import Block, Hasher, blocks, mix, small_batches
 
 MIN_BYTES = 50
 GRAM = 24
@@ -94,6 +94,15 @@ def _gather(batches, kinds: dict[int, list]) -> dict[int, list[np.ndarray]]:
     return {k: [np.concatenate(p) if p else np.empty(0, t) for p, t in zip(parts, kinds[k], strict=True)] for k, parts in held.items()}
 
 
+def _row_hashes(rows: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of a byte matrix, eight bytes at a time."""
+    words = np.pad(rows, ((0, 0), (0, -rows.shape[1] % 8))).view(np.uint64)
+    h = np.zeros(len(rows), np.uint64)
+    for w in range(words.shape[1]):
+        h = mix(h * np.uint64(0x9E3779B97F4A7C15) + words[:, w])
+    return h
+
+
 def _runs(keys: np.ndarray) -> np.ndarray:
     """Where runs of equal values begin."""
     return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
@@ -255,11 +264,10 @@ def repeated_spans(texts: DataFrame, anchors: DataFrame, parts: int, min_bytes:
     size = reach + min_bytes
     deal_rows = lambda rows, low, high: _deal(FOUND, (rows.view(np.uint64) % np.uint64(parts)).astype(np.int32), rows, np.stack([low, high], 1).astype("<i4"))
 
-    def merge(around, row, ids, where, hasher):
+    def merge(around, row, ids, where):
         """Of equal surroundings only those with the smallest id stay; the others are repeats as a whole."""
         at, left, right = where.T
-        flat = np.arange(len(around)) * size
-        key = hasher.ranges(hasher.prefix(around.reshape(-1)), flat, flat + size) ^ mix((left << 8 | right).astype(np.uint64))
+        key = _row_hashes(around) ^ mix((left.astype(np.uint64) << np.uint64(32)) | right.astype(np.uint64))
         order = np.lexsort((ids, key))
         first = _runs(key[order])
         smallest = np.repeat(ids[order[first]], np.diff(np.append(first, len(order))))
@@ -268,7 +276,6 @@ def repeated_spans(texts: DataFrame, anchors: DataFrame, parts: int, min_bytes:
         return order[ids[order] == smallest], (row[whole], at[whole] + left[whole], at[whole] + right[whole])
 
     def surround(batches):
-        hasher = Hasher()
         for batch in batches:
             for block in blocks(batch.column("text")):
                 rows = slice(block.first_row, block.first_row + block.n)
@@ -284,11 +291,10 @@ def repeated_spans(texts: DataFrame, anchors: DataFrame, parts: int, min_bytes:
                 names, ids = (np.asarray(batch.column(c)[rows]) for c in ("row_key", "doc_id"))
                 where = np.stack([at - block.starts[owner], left, right], 1).astype("<i4")
                 names, ids = names[owner], ids[owner]
-                keep, spans = merge(around, names, ids, where, hasher)
+                keep, spans = merge(around, names, ids, where)
                 yield deal_rows(*spans)
                 around, names, ids, where = around[keep], names[keep], ids[keep], where[keep]
-                flat = np.arange(len(around)) * size + reach
-                key = hasher.ranges(hasher.prefix(around.reshape(-1)), flat, flat + GRAM)
+                key = _row_hashes(around[:, reach : reach + GRAM])
                 yield _deal(AROUND, (key % np.uint64(parts)).astype(np.int32), around, names, ids, where)
 
     def compare(batches):
@@ -298,12 +304,11 @@ def repeated_spans(texts: DataFrame, anchors: DataFrame, parts: int, min_bytes:
         rows, spans = got[FOUND][0], got[FOUND][1].reshape(-1, 2)
         yield deal_rows(rows, spans[:, 0], spans[:, 1])
         if len(around):
-            keep, spans = merge(around, names, ids, where, Hasher())
+            keep, spans = merge(around, names, ids, where)
             yield deal_rows(*spans)
             # ranges of anchors, so that the suffix array of one range stays small
             around, names, ids, where = around[keep], names[keep], ids[keep], where[keep]
-            hasher, flat = Hasher(), np.arange(len(around)) * size + reach
-            key = hasher.ranges(hasher.prefix(around.reshape(-1)), flat, flat + GRAM)
+            key = _row_hashes(around[:, reach : reach + GRAM])
             order = np.argsort(key)
             first, begin = np.append(_runs(key[order]), len(order)), 0
             while begin < len(order):
@@ -353,6 +358,7 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     if min_bytes < 2 * GRAM:
         raise ValueError(f"min_bytes must be at least {2 * GRAM}")
+    small_batches(documents.sparkSession)
     parts = parts or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ids, text = F.col(f"`{id_col}`").cast("long"), F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     texts = documents.select(ids.alias("doc_id"), text.alias("text")).withColumn("row_key", F.xxhash64("doc_id", "text"))
