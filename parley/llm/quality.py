@@ -19,6 +19,8 @@ BUCKETS = 1 << 16
 #: At most so many trusted texts, those with the lowest id hashes, describe the target.
 TRUSTED_ROWS = 20_000
 THRESHOLD = -0.12
+#: Words and pairs of the corpus that the target is mixed with.
+PRIOR = 200_000
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
@@ -74,8 +76,9 @@ def _rules(block: Block, hasher: Hasher, prefix, starts, words, owner) -> dict[s
 def log_ratios(texts: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """Log of the target's share over the corpus's share of every bucket.
 
-    ``trusted`` is a short list of ids; every row of ``texts`` is counted.
-    Both sides get one added count for each bucket.
+    ``trusted`` is a short list of ids; every row of ``texts`` is counted. The
+    target starts from ``PRIOR`` counts dealt like the corpus, so few trusted texts
+    move no verdict and none give a score of 0 to every text.
     """
     marked = texts.join(F.broadcast(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))), "doc_id", "left")
 
@@ -89,11 +92,27 @@ def log_ratios(texts: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) ->
                 total[0] += np.bincount(bucket[chosen[block.first_row + of]], minlength=buckets)
         return total
 
-    total = add_up(marked.select("text", "trusted"), count) + 1.0
-    if total[0].sum() == buckets:  # nothing is trusted: no text is nearer to it than any other
-        return np.zeros(buckets)
-    share = total / total.sum(axis=1, keepdims=True)
-    return np.log(share[0] / share[1])
+    total = add_up(marked.select("text", "trusted"), count)
+    raw = (total[1] + 1) / (total[1] + 1).sum()
+    return np.log((total[0] + PRIOR * raw) / (total[0].sum() + PRIOR) / raw)
+
+
+def _judge(column: pa.Array, hasher: Hasher, ratios: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
+    """Rule counts, score and verdict for each text of a column."""
+    parts = []
+    for block in blocks(column):
+        prefix, starts, words, owner, bucket, of = _features(block, hasher, len(ratios))
+        part = _rules(block, hasher, prefix, starts, words, owner)
+        sums = np.bincount(of, weights=ratios[bucket], minlength=block.n)
+        part["score"] = sums / np.maximum(np.bincount(of, minlength=block.n), 1)
+        part["base_failed"] = (part["n_words"] < 50) | (100 * part["n_repeat_words"] > 50 * part["n_words"])
+        part["kept"] = ~part["base_failed"] & (part["score"] >= threshold)
+        parts.append(part)
+    return {k: np.concatenate([p[k] for p in parts]) for k in parts[0]} if parts else {}
+
+
+def _trusted_sample(trusted: DataFrame, rows: int) -> DataFrame:
+    return trusted.select(F.col("doc_id").cast("long")).dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
 
 def score_quality(documents: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -107,30 +126,28 @@ def score_quality(documents: DataFrame, trusted: DataFrame, id_col: str = "doc_i
     trusted texts all scores are 0. Other columns of the input are not read.
     """
     texts = texts_of(documents, id_col, text_col)
-    ids = trusted.select(F.col("doc_id").cast("long")).dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows)
-    ratios = documents.sparkSession.sparkContext.broadcast(log_ratios(texts, ids, buckets))
+    ratios = documents.sparkSession.sparkContext.broadcast(log_ratios(texts, _trusted_sample(trusted, trusted_rows), buckets))
 
     def judge(batches):
-        hasher = Hasher()
+        hasher, names = Hasher(), [c.split()[0] for c in SCHEMA.split(", ")]
         for batch in batches:
-            parts = []
-            for block in blocks(batch.column("text")):
-                prefix, starts, words, owner, bucket, of = _features(block, hasher, buckets)
-                part = _rules(block, hasher, prefix, starts, words, owner)
-                sums = np.bincount(of, weights=ratios.value[bucket], minlength=block.n)
-                part["score"] = sums / np.maximum(np.bincount(of, minlength=block.n), 1)
-                parts.append(part)
-            if parts:
-                out = {k: np.concatenate([p[k] for p in parts]) for k in parts[0]}
-                out["base_failed"] = (out["n_words"] < 50) | (100 * out["n_repeat_words"] > 50 * out["n_words"])
-                out["kept"] = ~out["base_failed"] & (out["score"] >= threshold)
-                names = [c.split()[0] for c in SCHEMA.split(", ")]
-                yield pa.RecordBatch.from_pydict({k: batch.column("doc_id") if k == "doc_id" else pa.array(out[k]) for k in names})
+            if out := _judge(batch.column("text"), hasher, ratios.value, threshold):
+                out["doc_id"] = batch.column("doc_id")
+                yield pa.RecordBatch.from_pydict({k: out[k] for k in names})
 
     return texts.mapInArrow(judge, SCHEMA)
 
 
-def keep_good(documents: DataFrame, trusted: DataFrame, **options) -> DataFrame:
-    """The rows of ``documents`` whose text passes; rows with a null id are judged by no one and go."""
-    good = score_quality(documents, trusted, **options).where("kept").select("doc_id").distinct()
-    return documents.join(good, "doc_id", "left_semi")
+def keep_good(documents: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+              threshold: float = THRESHOLD, buckets: int = BUCKETS, trusted_rows: int = TRUSTED_ROWS) -> DataFrame:
+    """The rows of ``documents`` whose text passes, with all their columns; rows never move between tasks."""
+    ids = _trusted_sample(trusted, trusted_rows)
+    ratios = documents.sparkSession.sparkContext.broadcast(log_ratios(texts_of(documents, id_col, text_col), ids, buckets))
+
+    def keep(batches):
+        hasher = Hasher()
+        for batch in batches:
+            if out := _judge(batch.column(text_col), hasher, ratios.value, threshold):
+                yield batch.filter(pa.array(out["kept"]))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parley.llm import chunks, idfiles, quality, repeats
+from parley.llm import chunks, contamination, idfiles, near_duplicates, quality, repeats
 from parley.session import run_dir
 from parley.sources.tables import read_input
 
@@ -41,3 +42,15 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages that earlier documents have."""
     return repeats.remove_repeats(read_input(spark, tables_dir, "documents"), digests=True)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document quotes which benchmark items."""
+    found = contamination.find_items(read_input(spark, tables_dir, "documents"), read_input(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "longest", "longest_item", "longest_at")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_classes(read_input(spark, tables_dir, "documents"))

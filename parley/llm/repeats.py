@@ -327,7 +327,7 @@ def repeated_spans(texts: DataFrame, anchors: DataFrame, parts: int, min_bytes:
         first = _runs(rows)
         yield pa.RecordBatch.from_pydict({"row_key": pa.array(rows[first], pa.int64()), "spans": pa.array([x.tobytes() for x in np.split(spans, first[1:])] if len(first) else [], pa.binary())})
 
-    near = texts.join(anchors, "row_key").select("row_key", "doc_id", "text", "anchors").mapInArrow(surround, PACKED)
+    near = texts.join(anchors, "row_key").mapInArrow(surround, PACKED)
     found = near.repartitionById(parts, F.col("part")).mapInArrow(compare, PACKED)
     return found.repartitionById(parts, F.col("part")).mapInArrow(by_row, "row_key long, spans binary")
 
@@ -345,7 +345,7 @@ def cut_spans(text: bytes, spans: np.ndarray) -> tuple[bytes, list[tuple[int, in
 
 
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = MIN_BYTES,
-                   digests: bool = False, parts: int | None = None) -> DataFrame:
+                   digests: bool = False, parts: int | None = None, carry: list[str] | None = None) -> DataFrame:
     """One row for each input row: its text without what a text with a smaller id also says.
 
     A byte goes if a string of ``min_bytes`` bytes that covers it also starts in a
@@ -354,14 +354,17 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     kept bytes are binary, as a cut may part a character. With ``digests`` the
     number of spans and the SHA-256 of the kept bytes stand in their place.
     Null and empty texts stay empty. Rows without an id are neither cut nor
-    compared; rows with equal ids don't affect each other. Other columns are not read.
+    compared; rows with equal ids don't affect each other. Other columns are not
+    read, but for those named in ``carry``, which come back in the struct ``carried``;
+    ``kept`` is then text, without what is left of parted characters.
     """
     if min_bytes < 2 * GRAM:
         raise ValueError(f"min_bytes must be at least {2 * GRAM}")
     small_batches(documents.sparkSession)
     parts = parts or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ids, text = F.col(f"`{id_col}`").cast("long"), F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
-    texts = documents.select(ids.alias("doc_id"), text.alias("text")).withColumn("row_key", F.xxhash64("doc_id", "text"))
+    carried = [F.struct(*(F.col(f"`{c}`") for c in carry)).alias("carried")] if carry else []
+    texts = documents.select(ids.alias("doc_id"), text.alias("text"), *carried).withColumn("row_key", F.xxhash64("doc_id", "text"))
     known = texts.where("doc_id is not null")
     # of equal texts only the first needs a comparison: the others go as a whole
     digest = known.select("row_key", "doc_id", F.md5("text").alias("digest"))
@@ -369,7 +372,7 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     copies = digest.join(first, "digest").where("doc_id > first_id").select("row_key").distinct()
     anchors = shared_anchors(known, parts, min_bytes).join(copies, "row_key", "left_anti")
     spans = repeated_spans(texts, anchors, parts, min_bytes)
-    columns = "n_spans long, kept_sha256 string" if digests else "spans array<struct<start:long,end:long>>, kept binary"
+    columns = "n_spans long, kept_sha256 string" if digests else f"spans array<struct<start:long,end:long>>, kept {'string' if carry else 'binary'}"
 
     def cut(batches):
         for batch in batches:
@@ -388,9 +391,22 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                 out |= {"n_spans": pa.array([len(x) for x in removed], pa.int64()), "kept_sha256": pa.array(kept, pa.string())}
             else:
                 span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-                out |= {"spans": pa.array([[{"start": a, "end": b} for a, b in x] for x in removed], pa.list_(span)), "kept": pa.array(kept, pa.binary())}
+                out |= {"spans": pa.array([[{"start": a, "end": b} for a, b in x] for x in removed], pa.list_(span)), "kept": pa.array([x.decode("utf-8", "ignore") for x in kept], pa.string()) if carry else pa.array(kept, pa.binary())}
             out |= {k: pa.array(out[k], pa.int64()) for k in ("n_bytes", "n_removed")}
+            if carry:
+                out["carried"] = batch.column("carried")
             yield pa.RecordBatch.from_pydict(out)
 
+    if carry:
+        columns += f", carried {texts.schema['carried'].dataType.simpleString()}"
     marked = texts.join(spans, "row_key", "left").join(copies.withColumn("copy", F.lit(True)), "row_key", "left")
-    return marked.select("doc_id", "text", "spans", "copy").mapInArrow(cut, f"doc_id long, n_bytes long, n_removed long, {columns}")
+    return marked.mapInArrow(cut, f"doc_id long, n_bytes long, n_removed long, {columns}")
+
+
+def cut_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """All rows and columns of ``documents``, with repeated passages cut from the texts.
+
+    Characters of which a cut has left only some bytes go too. Null texts become empty.
+    """
+    cut = remove_repeats(documents, id_col, text_col, carry=documents.columns, **options)
+    return cut.select(*(F.col("kept").alias(c) if c == text_col else F.col(f"carried.`{c}`").alias(c) for c in documents.columns))
