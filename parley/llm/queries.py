@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import chunks, contamination, idfiles, near_duplicates, quality, repeats
+from parley.llm import chunks, contamination, idfiles, licenses, near_duplicates, quality, repeats, toxicity, warc
 from parley.session import run_dir
 from parley.sources.tables import read_input
 
@@ -54,3 +54,24 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_classes(read_input(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled documents outside the held-out third."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = read_input(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score_texts(read_input(spark, tables_dir, "documents"), labels)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and labels of every document."""
+    return licenses.scan_licenses(read_input(spark, tables_dir, "documents"))
+
+
+def page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives all pages as WARC records and returns the merged index of their captures."""
+    folder = f"{run_dir(spark, 'warc')}/archives"
+    warc.write_archives(read_input(spark, tables_dir, "pages"), folder)
+    captures = warc.capture_index(spark, folder)
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "time", "archive", "offset")
