@@ -157,6 +157,8 @@ def add_up(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray
 
     schema = "slice int, shape array<long>, counts binary"
     rows = df.mapInArrow(partial, schema).repartition(slices, "slice").mapInArrow(merge, schema).collect()
+    if not rows:  # a table without partitions
+        return count(iter(()))
     return np.concatenate([np.frombuffer(r["counts"], np.int64).reshape(r["shape"]) for r in sorted(rows, key=lambda r: r["slice"])], axis=-1)
 
 
