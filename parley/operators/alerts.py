@@ -21,13 +21,13 @@ def phrase_matches(messages: DataFrame, rules: DataFrame, as_of: dt.date) -> Dat
 
     A message matches a rule when sender and exact chat title agree, its
     parsed day is after ``as_of - days`` (no upper bound), and every phrase,
-    taken as given, occurs in the lower-cased text. The rule table is small
-    and fixed, so it is broadcast and the messages are never shuffled.
+    taken as given, occurs in the lower-cased text. Spark broadcasts the rules
+    if their bytes are few, and then messages are never shuffled.
     """
     msgs = messages.filter(F.col("message_text").isNotNull()).select(
         "path", F.col("user.id").alias("_sender"), F.col("dialog").alias("_dialog"),
         parse_day("message_date").alias("message_date"), "message_text")
-    joined = msgs.join(F.broadcast(rules.select("rule_id", "sender_id", "dialog", "phrases", "days")),
+    joined = msgs.join(rules.select("rule_id", "sender_id", "dialog", "phrases", "days"),
                        (msgs["_sender"] == rules["sender_id"]) & (msgs["_dialog"] == rules["dialog"]))
     lowered = F.lower(F.col("message_text"))
     keep = ((F.col("message_date") > F.date_sub(F.lit(as_of), F.col("days")))

@@ -95,11 +95,13 @@ def term_counts(docs: DataFrame, dictionary: DataFrame, min_tf: int = 1, min_df:
                 max_df: int | None = None, min_length: int = 4) -> DataFrame:
     """``(path, term, tf)`` over a vocabulary bounded by document frequency (document counts)."""
     tf = term_frequencies(clean_terms_long(by_document(docs), dictionary, min_length))
+    if min_df <= 1 and max_df is None:
+        return tf.filter(F.col("tf") >= F.lit(min_tf)).select("path", "term", "tf")
+    tf = materialize(tf)
     stats = term_statistics(tf).filter(F.col("df") >= F.lit(min_df))
     if max_df is not None:
         stats = stats.filter(F.col("df") <= F.lit(max_df))
-    vocab = bounded_broadcast(stats.select("term"), MAX_BROADCAST_TERMS)
-    return (tf.join(vocab, "term", "left_semi")
+    return (tf.join(stats.select("term"), "term", "left_semi")
             .filter(F.col("tf") >= F.lit(min_tf))
             .select("path", "term", "tf"))
 
@@ -161,16 +163,19 @@ def candidate_phrases(docs: DataFrame, stop_words: Iterable[str] = STOP_WORDS_UK
 def key_phrases(docs: DataFrame, k: int = 3, stop_words: Iterable[str] = STOP_WORDS_UK) -> DataFrame:
     """``(path, phrases)``: each document's best ``k`` distinct phrases by RAKE score.
 
-    Word degree and frequency are taken over all candidates of the corpus;
+    Over all candidates of the corpus, a word's frequency counts its occurrences
+    and its degree adds up the lengths of the candidates that contain it;
     a phrase scores the sum of degree / frequency over its words. Documents
     without candidates get an empty array.
     """
     docs = by_document(docs)
     cands = materialize(candidate_phrases(docs, stop_words))
-    word_rows = cands.select("path", "cand", "phrase", "n_words", F.explode("words").alias("word"))
+    word_rows = cands.select("path", "cand", "phrase", "n_words", "words", F.posexplode("words").alias("at", "word"))
+    # A candidate that repeats a word contains it once.
+    first = F.array_position("words", F.col("word")) == F.col("at") + 1
     stats = (word_rows.groupBy("word")
-             .agg((F.sum("n_words") / F.count(F.lit(1))).alias("ratio")))
-    scored_words = word_rows.join(bounded_broadcast(stats, MAX_BROADCAST_TERMS), "word")
+             .agg((F.sum(F.when(first, F.col("n_words"))) / F.count(F.lit(1))).alias("ratio")))
+    scored_words = word_rows.join(stats, "word")
     phrase_scores = (scored_words.groupBy("path", "cand", "phrase").agg(F.sum("ratio").alias("score"))
                      .groupBy("path", "phrase").agg(F.max("score").alias("score")))
     order = Window.partitionBy("path").orderBy(F.round("score", 9).desc(), F.col("phrase").asc())

@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.functions import file_name_of, hash_fraction
-from parley.operators.joins import bounded_broadcast
 from parley.schemas import UNLABELLED
 
 BACKLOG_KEY = ["dialog", "message_date", "message_text", "user_id"]
 # Label sides joined to messages are broadcast only below this many rows.
-MAX_BROADCAST_LABELS = 1_000_000
 # Leading and trailing white space, the same class in Java and RE2 patterns.
 EDGE_SPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
 
@@ -60,8 +58,12 @@ def orphan_labels(store: DataFrame, messages: DataFrame) -> DataFrame:
     white space is removed on both sides, the usual result of hand edits.
     """
     texts = messages.filter(F.col("message_text").isNotNull()).select("message_text")
-    orphans = label_pairs(store).join(texts.distinct(), "message_text", "left_anti")
-    trimmed = texts.select(trim_space(F.col("message_text")).alias("_t")).distinct()
+    labels = label_pairs(store)
+    # The labels are few: only archive texts that match one of them are worth de-duplicating.
+    same = texts.join(labels.select("message_text"), "message_text", "left_semi").distinct()
+    orphans = labels.join(same, "message_text", "left_anti")
+    wanted = orphans.select(trim_space(F.col("message_text")).alias("_t"))
+    trimmed = texts.select(trim_space(F.col("message_text")).alias("_t")).join(wanted, "_t", "left_semi").distinct()
     return (orphans.withColumn("_t", trim_space(F.col("message_text")))
             .join(trimmed.withColumn("_hit", F.lit(True)), "_t", "left")
             .select("message_text", "category",
@@ -72,11 +74,11 @@ def attach_labels(messages: DataFrame, store: DataFrame) -> DataFrame:
     """Messages whose text exactly equals a labelled text, one row per distinct
     ``(message_date, message_text, file_name, category)``.
 
-    A text with two labels gives two rows. The label side is broadcast when its
-    size is within bounds; otherwise the join shuffles on the text and adaptive
-    execution splits a hot text's partition.
+    A text with two labels gives two rows. Spark broadcasts the labels if their
+    bytes are few; else both sides are shuffled by text, and adaptive execution
+    splits a hot text's partition.
     """
-    labels = bounded_broadcast(label_pairs(store), MAX_BROADCAST_LABELS)
+    labels = label_pairs(store)
     msgs = (messages.filter(F.col("message_text").isNotNull())
             .select("message_date", "message_text", file_name_of("path").alias("file_name")))
     return (msgs.join(labels, "message_text")

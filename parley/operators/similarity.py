@@ -25,6 +25,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parley.session import materialize
+
 # Tasks run the NumPy kernels below on executors: ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -125,26 +127,41 @@ def _probe_kernel(k: int):
     return run
 
 
-MAX_CLUSTERS = 1 << 16
+#: Vectors that k-means learns the clusters from, those with the lowest id hashes.
+FIT_ROWS = 200_000
+
 
+def _unit(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
 
-def _probe_assigner(centres: np.ndarray, probes: int):
-    """Per batch: each vector's ``probes`` most similar cluster centres, rank 1 being its home."""
-    unit_centres = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-300)
-    take = min(probes, len(unit_centres))
 
+def _home_assigner(centres: np.ndarray):
+    """Per batch: the cluster whose centre is most similar to each vector, and the angle to it."""
     def run(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            sims = _matrix(pdf["vec"]) @ unit_centres.T
-            order = np.argsort(-sims, axis=1, kind="stable")[:, :take]
-            yield pd.DataFrame({
-                "vec_id": np.repeat(pdf["vec_id"].to_numpy(), take),
-                "vec": np.repeat(pdf["vec"].to_numpy(), take),
-                "cluster": order.ravel().astype("int32"),
-                "_r": np.tile(np.arange(1, take + 1, dtype="int32"), len(pdf)),
-            })
+            if len(pdf):
+                sims = _unit(_matrix(pdf["vec"])) @ centres.T
+                home = sims.argmax(axis=1)
+                angle = np.arccos(np.clip(sims[np.arange(len(pdf)), home], -1, 1))
+                yield pdf.assign(cluster=home.astype("int32"), angle=angle)[["vec_id", "vec", "cluster", "angle"]]
+    return run
+
+
+def _probe_assigner(centres: np.ndarray, radii: np.ndarray, probes: int, reach: float):
+    """Per batch: the clusters to search for each vector.
+
+    These are the ``probes`` nearest, and every cluster that may hold a vector
+    within the angle ``reach``: its centre is no farther than its radius and that.
+    """
+    def run(batches):
+        for pdf in batches:
+            if len(pdf):
+                sims = _unit(_matrix(pdf["vec"])) @ centres.T
+                chosen = np.arccos(np.clip(sims, -1, 1)) <= radii + reach + 1e-6
+                near = np.argsort(-sims, axis=1, kind="stable")[:, :probes]
+                chosen[np.arange(len(pdf))[:, None], near] = True
+                row, cluster = np.nonzero(chosen)
+                yield pd.DataFrame({"vec_id": pdf["vec_id"].to_numpy()[row], "vec": pdf["vec"].to_numpy()[row], "cluster": cluster.astype("int32")})
     return run
 
 
@@ -159,7 +176,7 @@ def _sample_top_k(queries: np.ndarray, query_ids: np.ndarray, k: int):
     return run
 
 
-def choose_probes(part: DataFrame, assigned: DataFrame, centres: np.ndarray, k: int,
+def choose_probes(part: DataFrame, homes: DataFrame, centres: np.ndarray, k: int,
                   target_recall: float, sample_rows: int, seed: int) -> int:
     """The fewest probes whose recall on a sample of queries reaches ``target_recall``.
 
@@ -178,8 +195,7 @@ def choose_probes(part: DataFrame, assigned: DataFrame, centres: np.ndarray, k:
              .withColumn("_r", F.row_number().over(Window.partitionBy("vec_id").orderBy(
                  F.col("cosine").desc(), F.col("neighbor_id").asc())))
              .filter(F.col("_r") <= k))
-    homes = assigned.filter(F.col("_r") == 1).select(F.col("vec_id").alias("neighbor_id"), "cluster")
-    found = exact.join(homes, "neighbor_id").select("vec_id", "cluster").toPandas()
+    found = exact.join(homes.select(F.col("vec_id").alias("neighbor_id"), "cluster"), "neighbor_id").select("vec_id", "cluster").toPandas()
     if found.empty:
         return 1
     unit = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-300)
@@ -192,39 +208,37 @@ def choose_probes(part: DataFrame, assigned: DataFrame, centres: np.ndarray, k:
 def approximate_neighbors(vectors: DataFrame, k: int = 3, probes: int | None = None,
                           clusters: int | None = None, chunk_rows: int = 2048,
                           seed: int = 11, target_recall: float = 0.97,
-                          sample_rows: int = 256, exact_below: int = 20_000) -> DataFrame:
+                          sample_rows: int = 256, sure_cosine: float = 0.95) -> DataFrame:
     """``(vec_id, rank, neighbor_id, cosine)`` from a clustered (inverted-file) search.
 
-    Every reported cosine is exact for its pair. Recall depends on ``probes``
-    (clusters searched per vector); when it is not given, it is the fewest
-    probes that reach ``target_recall`` on a sample of queries, so weakly
-    clustered data is searched more widely. The number of clusters is by default
-    about the square root of the vector count and at most ``MAX_CLUSTERS``,
-    so the centre matrix shipped to tasks stays bounded. Vectors of
-    different lengths are searched separately. Below ``exact_below`` vectors
-    of one length the exact blockwise search is cheaper than fitting
-    clusters, and it is used instead (its recall is 1).
+    Every reported cosine is exact for its pair. A vector is compared with the
+    members of its ``probes`` nearest clusters and of every cluster that can hold a
+    vector of cosine ``sure_cosine`` or more, so no such neighbour is missed.
+    When ``probes`` is not given, it is the fewest that reach ``target_recall`` on
+    a sample of queries. There are about as many clusters as the square root of the
+    vector count; k-means learns them from at most ``FIT_ROWS`` vectors. Vectors of
+    different lengths are searched separately.
     """
     results = []
     for (dim,) in vectors.select("dim").distinct().collect():
         part = vectors.filter(F.col("dim") == dim)
         n = part.count()
-        if n <= exact_below:
-            results.append(exact_candidates(part, k))
-            continue
-        c = min(clusters or max(1, int(math.sqrt(n))), MAX_CLUSTERS)
-        unit = part.withColumn("_u", array_to_vector(F.transform(
-            "vec", lambda x: x / F.sqrt(F.aggregate("vec", F.lit(0.0), lambda a, y: a + y * y)))))
+        fit = (part.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS)
+               .withColumn("_u", array_to_vector(F.transform(
+                   "vec", lambda x: x / F.sqrt(F.aggregate("vec", F.lit(0.0), lambda a, y: a + y * y))))))
         # Coarse clusters suffice: the probe count is tuned to the recall target afterwards.
-        model = KMeans(k=min(c, n), featuresCol="_u", seed=seed, maxIter=5, initMode="random",
-                       distanceMeasure="cosine").fit(unit)
-        centres = np.vstack([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
-        all_probes = part.mapInPandas(_probe_assigner(centres, len(centres)),
-                                      "vec_id long, vec array<double>, cluster int, _r int")
-        p = probes or choose_probes(part, all_probes, centres, k, target_recall, sample_rows, seed)
-        ranked = all_probes.filter(F.col("_r") <= p)
-        members = ranked.filter(F.col("_r") == 1).select("vec_id", "vec", "cluster")
-        queries = ranked.select("vec_id", "vec", "cluster")
+        model = KMeans(k=min(clusters or max(1, int(math.sqrt(n))), n), featuresCol="_u", seed=seed, maxIter=5,
+                       initMode="random", distanceMeasure="cosine").fit(fit)
+        centres = _unit(np.vstack([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()]))
+        members = materialize(part.select("vec_id", "vec").mapInPandas(
+            _home_assigner(centres), "vec_id long, vec array<double>, cluster int, angle double"))
+        radii = np.full(len(centres), -np.inf)
+        for cluster, radius in members.groupBy("cluster").agg(F.max("angle")).collect():
+            radii[cluster] = radius
+        p = probes or choose_probes(part, members, centres, k, target_recall, sample_rows, seed)
+        members = members.drop("angle")
+        queries = materialize(members.select("vec_id", "vec").mapInPandas(
+            _probe_assigner(centres, radii, p, math.acos(sure_cosine)), "vec_id long, vec array<double>, cluster int"))
         sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("_m"))
         qsizes = queries.groupBy("cluster").agg(F.count(F.lit(1)).alias("_q"))
         chunks = (sizes.join(qsizes, "cluster", "full")

@@ -15,7 +15,7 @@ from parley.session import run_dir
 from parley.sources import (
     append_partitioned, export_documents, read_input, read_json_lines, read_label_store, write_json,
 )
-from parley.sources.exports import write_text_file
+from parley.sources.exports import write_text_lines
 
 DEFAULT_SEED = "45"
 
@@ -114,8 +114,7 @@ def prepare_training_set(spark: SparkSession, tables_dir: str, sender_id: str =
     """Builds the split training set, writes one document per row and the manifest.
 
     Documents are written by the executors under their fixed file names, so
-    a rerun rewrites the same files. The manifest is a folder holding a small
-    header (class list and language) and the entries as JSON lines.
+    a rerun rewrites the same files. The manifest is one JSON document.
     """
     out = out or run_dir(spark, "training_set")
     rows = LB.training_set(chat_messages(spark, tables_dir), label_store(spark, tables_dir),
@@ -130,12 +129,21 @@ def prepare_training_set(spark: SparkSession, tables_dir: str, sender_id: str =
 
 
 def write_manifest(rows: DataFrame, path: str, language: str = "uk") -> None:
-    """The labelling-project manifest: a header with the derived class list, and the entries."""
-    classes = [r[0] for r in rows.select("category").distinct().orderBy("category").collect()]
-    header = {"language": language, "multilingual": False, "classes": [
-        {"category": c} for c in classes]}
-    write_text_file(json.dumps(header, ensure_ascii=False), f"{path}/header.json")
-    write_json(LB.training_manifest(rows, language).select("entry"), f"{path}/entries")
+    """Writes the labelling project's manifest to ``path/manifest.json``: one document with classes and entries.
+
+    The class list is what the rows hold. Entries pass through the driver one
+    partition at a time on their way into the file.
+    """
+    classes = [{"category": r[0]} for r in rows.select("category").distinct().orderBy("category").collect()]
+    header = json.dumps({"language": language, "multilingual": False, "classes": classes}, ensure_ascii=False)
+
+    def parts():
+        yield header[:-1] + ', "documents": ['
+        for i, row in enumerate(LB.training_manifest(rows, language).select("entry").toLocalIterator()):
+            yield ("," if i else "") + "\n" + row["entry"]
+        yield "\n]}\n"
+
+    write_text_lines(rows.sparkSession, parts(), f"{path}/manifest.json")
 
 
 def training_manifest(spark: SparkSession, tables_dir: str, sender_id: str = DEFAULT_SENDER,

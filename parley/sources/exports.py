@@ -13,7 +13,9 @@ import sys
 from collections.abc import Iterable
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from parley.session import qualified
 
 # Tasks run these writers on executors, which need not have this package
 # installed: ship the module's functions with the task instead of by name.
@@ -21,11 +23,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _filesystem(uri: str):
-    """A pyarrow filesystem and the path inside it for a local path or URI."""
+    """A pyarrow filesystem and the path inside it for a full URI."""
     from pyarrow import fs
-    if "://" in uri:
-        return fs.FileSystem.from_uri(uri)
-    return fs.LocalFileSystem(), os.path.abspath(uri)
+    return fs.FileSystem.from_uri(uri)
 
 
 def _write_rows(rows: Iterable, out_dir: str, name_of, body_of, encoding: str) -> None:
@@ -43,6 +43,8 @@ def export_json_arrays(shards: DataFrame, out_dir: str, encoding: str = "utf-16"
 
     UTF-16 (with a byte-order mark) is what the database bulk import expects.
     """
+    out_dir = qualified(shards.sparkSession, out_dir)
+
     def write(rows):
         _write_rows(rows, out_dir,
                     lambda r: f"{prefix}-{r['shard']:05d}.json",
@@ -54,6 +56,8 @@ def export_json_arrays(shards: DataFrame, out_dir: str, encoding: str = "utf-16"
 def export_documents(df: DataFrame, out_dir: str, name_col: str = "file_name",
                      text_col: str = "message_text") -> None:
     """Writes one document per row, named by ``name_col``, holding the text as a JSON string."""
+    out_dir = qualified(df.sparkSession, out_dir)
+
     def write(rows):
         _write_rows(rows, out_dir, lambda r: r[name_col],
                     lambda r: json.dumps(r[text_col], ensure_ascii=False), "utf-8")
@@ -61,9 +65,10 @@ def export_documents(df: DataFrame, out_dir: str, name_col: str = "file_name",
     df.select(name_col, text_col).foreachPartition(write)
 
 
-def write_text_file(text: str, path: str, encoding: str = "utf-8") -> None:
-    """Writes one small text document (a manifest header, a model note) to ``path``."""
-    filesystem, target = _filesystem(path)
+def write_text_lines(spark: SparkSession, parts: Iterable[str], path: str, encoding: str = "utf-8") -> None:
+    """Writes one text document to ``path`` from parts that arrive one after another; none is kept."""
+    filesystem, target = _filesystem(qualified(spark, path))
     filesystem.create_dir(os.path.dirname(target), recursive=True)
     with filesystem.open_output_stream(target) as stream:
-        stream.write(text.encode(encoding))
+        for part in parts:
+            stream.write(part.encode(encoding))

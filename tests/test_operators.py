@@ -260,6 +260,7 @@ def rake_reference(texts, stops, k=3):
     for _, words in cands:
         for w in words:
             freq[w] = freq.get(w, 0) + 1
+        for w in set(words):
             degree[w] = degree.get(w, 0) + len(words)
     out = {}
     for path, _ in texts:
@@ -278,6 +279,79 @@ def test_key_phrases_match_plain_rake(spark):
     assert got == rake_reference(texts, set(STOP_WORDS_UK))
 
 
+def test_key_phrases_count_a_candidate_once_for_a_repeated_word(spark):
+    # "bla bla" and "bla foo": bla occurs 3 times in candidates of 2 + 2 words, foo once in one of 2.
+    # Scores: "bla bla" 4/3 + 4/3 = 2.67 and "bla foo" 4/3 + 2 = 3.33.
+    docs = spark.createDataFrame([("a", "bla bla. bla foo")], "path string, text string")
+    assert K.key_phrases(docs, k=2).first()["phrases"] == ["bla foo", "bla bla"]
+    # Were the repeated word's degree counted twice, bla would score 2 and both phrases 4, "bla bla" first.
+
+
+def test_every_row_is_ranked_once_whatever_the_partitions(spark):
+    wide = spark.range(0, 30_000, 1, 7).selectExpr("id", "repeat(cast(id % 97 as string), 50) AS filler", "id * 7919 % 30011 AS k")
+    kept = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("3", "40"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            ranks = [r["rank"] for r in rank_rows(wide, [F.col("k"), F.col("id")]).orderBy("k", "id").select("rank").collect()]
+            assert ranks == list(range(1, 30_001))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", kept)
+
+
+def test_clustered_search_misses_no_close_neighbour(spark):
+    import numpy as np
+    from parley.operators.similarity import approximate_neighbors, usable_vectors
+    vecs = np.random.default_rng(3).normal(size=(900, 3))
+    unit = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vecs)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in approximate_neighbors(usable_vectors(df), 3, probes=1).collect():
+        found.setdefault(r["vec_id"], set()).add(r["neighbor_id"])
+    sims = unit @ unit.T - 2 * np.eye(len(unit))
+    for i, near in enumerate(np.argsort(-sims, axis=1)[:, :3]):
+        assert {int(j) for j in near if sims[i, j] >= 0.95} <= found[i]
+
+
+def test_exports_land_where_spark_writes(spark, tmp_path):
+    from parley.session import qualified
+    from parley.sources.exports import write_text_lines
+    for path in (f"{tmp_path}/a/x.txt", f"file:{tmp_path}/b/x.txt", f"file://{tmp_path}/c/x.txt"):
+        write_text_lines(spark, iter(["one\n", "two\n"]), path)
+        assert [r[0] for r in spark.read.text(path).collect()] == ["one", "two"]
+    assert qualified(spark, "rel/x").startswith("file:///")
+    assert {p.name for p in tmp_path.iterdir()} == {"a", "b", "c"}
+
+
+def test_manifest_is_one_document(spark, tmp_path):
+    import json
+    from parley.plans.labels import write_manifest
+    rows = spark.createDataFrame([(f"{i}.txt", "food" if i % 2 else 'a"b', "Train") for i in range(50)], "file_name string, category string, dataset string")
+    write_manifest(rows, str(tmp_path))
+    manifest = json.loads((tmp_path / "manifest.json").read_text(encoding="utf-8"))
+    assert manifest["classes"] == [{"category": 'a"b'}, {"category": "food"}]
+    assert {d["location"] for d in manifest["documents"]} == {f"{i}.txt" for i in range(50)}
+
+
+def test_late_files_are_dropped_and_counted(spark, tmp_path):
+    """Made-up messages: the second batch has a file exactly at the bound and three beyond it."""
+    import json
+    from parley.streaming.jobs import dialog_counts, run_dialog_counts
+    def land(name, days):
+        lines = [json.dumps({"path": f"dialogs/a/{name}{i}.json", "dialog": "a", "message_date": d}) for i, d in enumerate(days)]
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / f"{name}.json").write_text("\n".join(lines))
+    run = lambda: run_dialog_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "check"), lateness_days=10, source={"json_lines": True, "layout": "*.json"})
+    land("x", ["2024-01-20", "2024-01-01"])
+    assert run() == 0
+    land("y", ["2024-01-10", "2024-01-09", "2024-01-09", "2024-01-02"])
+    assert run() == 3
+    land("z", ["2024-01-20"])
+    assert run() == 3
+    got = {(str(r["day"]), r["files"]) for r in dialog_counts(spark, str(tmp_path / "out")).collect()}
+    assert got == {("2024-01-20", 2), ("2024-01-01", 1), ("2024-01-10", 1)}
+
+
 def test_collapse_runs_across_buckets(spark):
     seqs = list(range(0, 200, 3))
     values = ["A", "A", "B", "A"] * 20
@@ -404,7 +478,7 @@ def test_clustered_search_meets_its_recall_target(spark):
     exact = {}
     for r in exact_neighbors(vectors, 3).collect():
         exact.setdefault(r["vec_id"], set()).add(r["neighbor_id"])
-    approx = approximate_neighbors(vectors, 3, exact_below=0, chunk_rows=50).collect()
+    approx = approximate_neighbors(vectors, 3, chunk_rows=50).collect()
     found = {}
     unit = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
     for r in approx:
