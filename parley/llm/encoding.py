@@ -28,7 +28,7 @@ BYTE_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[0-9]+| ?[^\
 #: How the tokenizer with word ends parts lower-case Latin text; white space is dropped.
 ENDED_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^\s{LETTERS}0-9]+")
 #: Words and pieces that a worker remembers; beyond it, the memory starts afresh.
-REMEMBERED_WORDS, REMEMBERED_PIECES = 500_000, 2_000_000
+REMEMBERED_WORDS, REMEMBERED_PIECES = 300_000, 1_500_000
 
 #: Every space after a visible character is a cut: short chunks recur most.
 CHUNK_BITS = 0
