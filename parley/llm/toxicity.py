@@ -1,8 +1,8 @@
 """Toxicity by the nearest labelled texts under exact TF-IDF cosine.
 
 Words count by their first six bytes, so inflected forms meet. The terms are the
-stems most tied to one label in the labelled texts, and one common term for all
-other words, which tells dense use from a chance one. Labelled examples lie in an
+stems that toxic texts have far more often than others, and one common term for
+all other words, which tells dense use from a chance one. Labelled examples lie in an
 inverted index whose postings are grouped in blocks with the greatest weight of each
 term. A text's terms and these maxima bound its cosine with any example of a block;
 blocks are opened from the highest bound down until none can change the nearest
@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from parley.llm.blocks import LOWER_BYTES, PLAIN_WORDS, Block, Hasher, add_up, blocks, texts_of
 
 #: Labelled texts that terms and examples are taken from: those with the lowest id hashes.
-LABELLED_ROWS = 20_000
-EXAMPLES, TERMS, NEIGHBOURS = 8_192, 256, 9
+LABELLED_ROWS = 12_000
+EXAMPLES, TERMS, NEIGHBOURS = 8_192, 128, 9
 STEM_BYTES, STEM_BUCKETS, BLOCK = 6, 1 << 18, 64
 #: Standard errors by which a stem's share must differ between the labels; chance seldom reaches it.
 LEAST_STRENGTH = 5.0
+#: Times the share in other texts that a stem's share in toxic ones must be.
+LEAST_LIFT = 1.5
 
 
 def stems(block: Block, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
@@ -34,7 +36,7 @@ def stems(block: Block, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
 
 
 def choose_terms(labelled: DataFrame, terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the stems that differ most between the labels, and the rarity of each and of the rest."""
+    """Buckets of the stems most tied to toxic texts, and the rarity of each and of the rest."""
     def count(batches):
         total, hasher = np.zeros((3, STEM_BUCKETS), np.int64), Hasher(LOWER_BYTES)
         for batch in batches:
@@ -52,8 +54,8 @@ def choose_terms(labelled: DataFrame, terms: int) -> tuple[np.ndarray, np.ndarra
     with_stem, texts = total[:2].astype(float), np.maximum(total[2, :2].astype(float), 1)[:, None]
     share = with_stem / texts
     pooled = (with_stem.sum(axis=0) + 1) / (texts.sum() + 2)
-    strength = np.abs(share[1] - share[0]) / np.sqrt(pooled * (1 - pooled) * (1 / texts).sum())
-    strength[with_stem.sum(axis=0) < 3] = 0
+    strength = (share[1] - share[0]) / np.sqrt(pooled * (1 - pooled) * (1 / texts).sum())
+    strength[(with_stem.sum(axis=0) < 3) | (share[1] < LEAST_LIFT * share[0])] = 0
     chosen = np.sort(np.argsort(-strength, kind="stable")[:terms])
     chosen = chosen[strength[chosen] >= LEAST_STRENGTH]
     return chosen, np.append(1 + np.log((texts.sum() + 1) / (with_stem.sum(axis=0)[chosen] + 1)), 1.0)
