@@ -5,9 +5,12 @@ rarity of its most common word, so one odd word does not outweigh the rest. The
 improved consistent weighted sampling scheme draws the same shingle from two texts
 with a chance equal to their weighted Jaccard similarity. Three draws make a band;
 texts that share one of twelve bands are candidates (two texts of similarity 0.8
-share one with a chance of 0.9998). Each candidate is compared with three central
-members of its band, not with all, and exact weighted Jaccard decides. Classes are
-the connected components of the links; equal texts are one node from the start.
+share one with a chance of 0.9998). Each candidate is first compared with three
+central members of its band, and exact weighted Jaccard decides. Where a band still
+holds several components after that, the texts outside its largest component are
+compared with all others of the band. Pairs within one component are skipped, for they
+could not change a class. Classes are the connected components of the links; equal
+texts are one node from the start.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_ROWS = 12, 3
 #: Counters for how many texts have a word; rarity needs no more.
 WORD_BUCKETS = 1 << 16
+#: Shingle bytes of one band that a task compares; larger bands are split into blocks that meet in pairs.
+BAND_BYTES = 8 << 20
 
 
 def _words(block: Block, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
@@ -103,12 +108,58 @@ def weighted_jaccard(a: np.ndarray, wa: np.ndarray, b: np.ndarray, wb: np.ndarra
     return both / max(float(wa.sum()) + float(wb.sum()) - both, 1e-9)
 
 
+def links_between(table: pa.Table, similarity: float) -> pa.Table:
+    """Links of the texts marked ``outside`` to texts of other components, one for each text and component.
+
+    An inverted index over the given texts adds up what each shares with the others.
+    A text is passed over if shingles that no other text has make up too much of it.
+    """
+    read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table.column(name)]
+    node, component = (table.column(c).to_numpy() for c in ("node", "component"))
+    shingles, weights = read("shingles", "<u8"), np.concatenate(read("weights", "<f2")).astype(np.float32)
+    ends = np.cumsum([len(x) for x in shingles])
+    owner = np.repeat(np.arange(len(node)), np.diff(ends, prepend=0))
+    _, term, count = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    postings, first = np.argsort(term, kind="stable"), np.cumsum(count) - count
+    total = np.bincount(owner, weights, len(node))
+    shared = np.bincount(owner, weights * (count[term] > 1), len(node))
+    found = []
+    for i in np.flatnonzero(table.column("outside").to_numpy() & (shared >= similarity * total)):
+        mine = slice(ends[i - 1] if i else 0, ends[i])
+        size = count[term[mine]]
+        done = np.cumsum(size)
+        at = postings[np.repeat(first[term[mine]] - done + size, size) + np.arange(done[-1] if len(done) else 0)]
+        both = np.bincount(owner[at], np.minimum(weights[at], np.repeat(weights[mine], size)), len(node))
+        similar = np.flatnonzero((both >= similarity * np.maximum(total + total[i] - both, 1e-9)) & (component != component[i]))
+        found += [(i, j) for j in similar[np.unique(component[similar], return_index=True)[1]]]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"a": node[a], "b": node[b], "from": component[a], "to": component[b]})
+
+
+def missing_links(member: DataFrame, leaders: DataFrame, component: DataFrame, vectors: DataFrame, similarity: float) -> DataFrame:
+    """``a, b, from, to``: links between components that meet in a band but not at its leaders."""
+    led = F.array_distinct(F.array("x", "y", "z"))
+    # a band with one text besides its leaders has no pair left
+    rest = (member.join(leaders, "bucket").where((F.col("size") > F.size(led) + 1) & ~F.array_contains(led, F.col("node"))).select("bucket", "node")
+            .join(component, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    rest = materialize(rest.join(vectors.select("node", F.octet_length("shingles").alias("bytes")), "node"))
+    parts = rest.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"))
+    mixed = (parts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"),
+                                         F.ceil(F.sum("bytes") / BAND_BYTES).cast("int").alias("blocks")).where("parts > 1"))
+    other = F.explode(F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1))
+    dealt = (rest.join(mixed, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), F.greatest("blocks", F.lit(1))).cast("int")).withColumn("other", other)
+             .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "node", "component", (F.col("component") != F.col("main")).alias("outside")))
+    return (dealt.join(vectors, "node").groupBy("bucket", "low", "high")
+            .applyInArrow(lambda table: links_between(table, similarity), "a long, b long, from long, to long"))
+
+
 def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id, n_links`` for each input row.
 
     Rows of a class are linked by equal texts or by texts whose weighted Jaccard
     similarity is at least ``similarity``. ``class_id`` is the smallest id in the
-    class and ``n_links`` counts the row's text's verified links to other texts.
+    class and ``n_links`` counts the links to other texts that were verified for it.
     Null and empty texts are equal to each other. Repeated rows are returned as
     often as they occur. A class in which no row has an id has a null class id.
     """
@@ -166,9 +217,13 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
     side = lambda end: vectors.select(F.col("node").alias(end), F.col("shingles").alias(f"s{end}"), F.col("weights").alias(f"w{end}"))
     links = materialize(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "wa", "sb", "wb").mapInArrow(verify, "a long, b long"))
     component = connected_components(links)
+    more = materialize(missing_links(member, leaders, component, vectors, similarity))
+    joined = connected_components(more.select(F.col("from").alias("a"), F.col("to").alias("b"))).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    links = links.union(more.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
     labelled = (nodes.select("node", "first_id").join(component, "node", "left").join(degree, "node", "left")
-                .select("node", "first_id", F.coalesce("component", "node").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+                .select("node", "first_id", F.coalesce("component", "node").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+                .join(joined, "component", "left").withColumn("component", F.coalesce("whole", "component")))
     classes = labelled.groupBy("component").agg(F.min("first_id").alias("class_id"))
     return signed.select("doc_id", "node").join(labelled.join(classes, "component").select("node", "class_id", "n_links"), "node").select("doc_id", "class_id", "n_links")
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parley.llm import chunks, contamination, idfiles, licenses, near_duplicates, quality, repeats, toolcalls, toxicity, warc
+from parley.llm.blocks import LOWER_BYTES, Block, Hasher
 from parley.llm.components import connected_components
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -145,6 +146,30 @@ def test_near_duplicates(spark, docs, rows):
     assert kept.columns == docs.columns and kept.where("doc_id = 3").count() == 1
 
 
+def test_classes_of_drifting_copies_are_whole(spark, monkeypatch):
+    """Each copy changes some words of an earlier copy, so many are close to few others only."""
+    monkeypatch.setattr(near_duplicates, "BAND_BYTES", 100_000)  # several blocks for a band
+    r, texts = random.Random(5), [prose(40, 300).split()]
+    for i in range(250):
+        copy = list(texts[r.randrange(len(texts))])
+        for k in r.sample(range(300), r.choice((3, 5, 8))):
+            copy[k] = f"neu{i}w{k}"
+        texts.append(copy)
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rarity = near_duplicates.word_rarity(table)
+    owner, shingles, weights = near_duplicates.weighted_shingles(Block([" ".join(t).encode() for t in texts]), Hasher(LOWER_BYTES), rarity)
+    sets = [(shingles[owner == i], weights[owner == i]) for i in range(len(texts))]
+    classes = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if classes[i] != classes[j] and near_duplicates.weighted_jaccard(*sets[i], *sets[j]) >= 0.8:
+                low, high = sorted((classes[i], classes[j]))
+                classes = [low if c == high else c for c in classes]
+    got = {x["doc_id"]: x["class_id"] for x in near_duplicates.near_duplicate_classes(table).collect()}
+    assert 1 < len(set(classes)) < len(texts)
+    assert got == dict(enumerate(classes))
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(60).selectExpr("id AS a", "id + 1 AS b").union(spark.createDataFrame([(90, 80), (80, 80)], "a long, b long"))
     got = {r["node"]: r["component"] for r in connected_components(links).collect()}
