@@ -16,7 +16,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
     HashingTF, IDF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer,
-    Word2Vec,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.errors import AnalysisException
@@ -200,26 +199,44 @@ def held_out(pairs: DataFrame, seed: str = "45") -> tuple[DataFrame, DataFrame]:
 
 # --- sentence vectors -----------------------------------------------------------
 
-def fit_encoder(texts: DataFrame, size: int = 64, min_count: int = 2, seed: int = 7,
-                text_col: str = "message_text", max_partitions: int = 64) -> PipelineModel:
-    """A sentence encoder learned from the corpus: Word2Vec word vectors averaged per text.
+def fit_encoder(texts: DataFrame, text_col: str = "message_text") -> PipelineModel:
+    """Word weights for :func:`embed`: hashed words and how rare each is among ``texts``.
 
-    Word2Vec trains one model per partition and averages them, so the
-    partition count sets the training parallelism; it follows the cluster's
-    cores up to ``max_partitions``. The vocabulary (words seen at least
-    ``min_count`` times) is held by the driver.
+    No vocabulary is held anywhere; the model has a fixed size.
     """
-    partitions = max(1, min(texts.sparkSession.sparkContext.defaultParallelism, max_partitions))
     stages = [
         RegexTokenizer(inputCol=text_col, outputCol="_words", pattern=WORD_PATTERN,
                        gaps=False, toLowercase=True),
-        Word2Vec(inputCol="_words", outputCol="_vec", vectorSize=size, minCount=min_count,
-                 seed=seed, maxIter=1, numPartitions=partitions),
+        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=NUM_FEATURES),
+        IDF(inputCol="_tf", outputCol="_vec"),
     ]
     return Pipeline(stages=stages).fit(texts)
 
 
-def embed(messages: DataFrame, encoder: PipelineModel) -> DataFrame:
-    """Adds ``embedding``, a fixed-length float array per row."""
-    out = encoder.transform(messages)
-    return out.withColumn("embedding", vector_to_array("_vec", "float32")).drop("_words", "_vec")
+def embed(messages: DataFrame, encoder: PipelineModel, size: int = 64) -> DataFrame:
+    """Adds ``embedding``, a float array of length ``size`` per row.
+
+    It is a random projection of the word weights: each hashed word adds or
+    subtracts its weight in every dimension, as the bits of its hash say. Equal texts
+    get equal vectors on any cluster, and a text without words gets zeros.
+    """
+    v = F.unwrap_udt("_vec")
+    signs = lambda i: F.array(*[F.xxhash64(i, F.lit(part)) for part in range((size + 63) // 64)])
+    terms = F.zip_with(v["indices"], v["values"], lambda i, w: F.struct(w.alias("w"), signs(i).alias("h")))
+    out = encoder.transform(messages).withColumn("_terms", terms)
+    up = lambda t, d: F.get(t["h"], F.floor(d / 64).cast("int")).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), d % 64)) != 0
+    total = lambda d: F.aggregate("_terms", F.lit(0.0), lambda a, t: a + F.when(up(t, d), t["w"]).otherwise(-t["w"]))
+    return (out.withColumn("embedding", F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda d: total(d).cast("float")))
+            .drop("_words", "_tf", "_vec", "_terms"))
+
+
+def nearest_texts(embedded: DataFrame, query: list[float], k: int = 3, key: str = "path") -> DataFrame:
+    """The ``k`` rows whose ``embedding`` has the highest ``cosine`` with ``query`` (ties: smaller key).
+
+    Rows with a zero vector match nothing, and neither does a zero query.
+    """
+    q = F.array(*[F.lit(float(x)) for x in query])
+    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda s, x: s + x)
+    v = F.col("embedding")
+    return (embedded.withColumn("cosine", F.try_divide(dot(v, q), F.sqrt(dot(v, v)) * F.lit(math.sqrt(sum(x * x for x in query)))))
+            .filter(F.col("cosine").isNotNull()).orderBy(F.round("cosine", 9).desc(), F.col(key).asc()).limit(k))

@@ -63,13 +63,13 @@ def toxicity_job(spark: SparkSession, tables_dir: str, sender_id: str = DEFAULT_
                  threshold: float = 0.98, out: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Scores one sender's messages once, writes the toxic rows, and returns them with the rate.
 
-    The model learns from every distinct labelled pair of the store's four
-    categories. Scores are stored once and both outputs are read from them.
+    The model learns from the Train part of the distinct labelled pairs of the
+    store's four categories, so the Test part can measure it. Scores are stored once and both outputs are read from them.
     """
     out = out or run_dir(spark, "toxicity")
     pairs = (label_store(spark, tables_dir).filter(F.col("category").isin(STORE_CATEGORIES))
              .select("message_text", "category").distinct())
-    model = C.train_toxicity(pairs)
+    model = C.train_toxicity(C.held_out(pairs, DEFAULT_SEED)[0])
     msgs = _texts(spark, tables_dir).filter(F.col("user.id") == F.lit(sender_id))
     scored = C.score_toxicity(msgs.select("path", "dialog", "message_date", "message_text"), model)
     write_table(scored, f"{out}/scores")
@@ -134,7 +134,8 @@ def classify_messages(spark: SparkSession, tables_dir: str, path: str | None = N
     path = path or run_dir(spark, "classifier")
     train, _ = _train_test(spark, tables_dir, seed)
     model = C.train_classifier(train)
-    C.publish_model(model, path, train.count(), list(model.stages[-1].getLabels()))
+    labelled = label_store(spark, tables_dir).filter(is_labelled()).count()
+    C.publish_model(model, path, labelled, list(model.stages[-1].getLabels()))
     loaded = C.load_model(path)
     return (C.classify(_texts(spark, tables_dir).select("path", "message_text"), loaded)
             .select("path", F.col("predicted").alias("category")))
@@ -191,7 +192,21 @@ def label_drift_by_month(spark: SparkSession, tables_dir: str, path: str | None
 
 
 def embed_messages(spark: SparkSession, tables_dir: str, size: int = 64) -> DataFrame:
-    """A fixed-length vector per message from an encoder learned on the archive's texts."""
+    """A fixed-length vector per message, from hashed words weighted by their rarity in the archive."""
     texts = _texts(spark, tables_dir).select("path", "message_text")
-    encoder = C.fit_encoder(texts, size)
-    return C.embed(texts, encoder).select("path", "embedding")
+    return C.embed(texts, C.fit_encoder(texts), size).select("path", "embedding")
+
+
+def nearest_messages(spark: SparkSession, tables_dir: str, query: str | None = None, k: int = 3,
+                     columns: tuple[str, ...] = ("path", "message_text")) -> DataFrame:
+    """The ``k`` messages most like a query text, with the chosen columns and their ``cosine``.
+
+    Without a query text the archive's newest message (then least path) is looked up.
+    """
+    texts = _texts(spark, tables_dir)
+    encoder = C.fit_encoder(texts.select("message_text"))
+    if query is None:
+        newest = texts.orderBy(parse_day("message_date").desc_nulls_last(), "path").select("message_text").first()
+        query = newest[0] if newest else ""
+    asked = C.embed(spark.createDataFrame([(query,)], "message_text string"), encoder).first()["embedding"]
+    return C.nearest_texts(C.embed(texts, encoder), asked, k).select(*columns, "cosine")

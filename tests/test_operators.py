@@ -8,6 +8,7 @@ import math
 import os
 
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from parley.operators import messages as M
 from parley.operators import text as X
 from parley.operators.ordering import rank_rows
 from parley.operators.runs import collapse_runs
+from parley.plans import classify as plans
 from parley.schemas import USER_SCHEMA
 from parley.sources import read_messages
 
@@ -521,3 +523,43 @@ def test_models_beat_baselines_and_reload(spark, data_root, tmp_path):
     again = C.classify(test, C.load_model(str(tmp_path / "m")))
     assert sorted(map(tuple, predicted.select("message_text", "predicted").collect())) == \
         sorted(map(tuple, again.select("message_text", "predicted").collect()))
+
+
+def test_equal_texts_get_equal_vectors_on_any_partitioning(spark):
+    texts = ["кіт спить удома", "пес гавкає на кота", "кіт спить удома", "кіт їсть", "", "!!"]
+    table = spark.createDataFrame(list(enumerate(texts)), "path int, message_text string")
+    found = []
+    for parts in (1, 5):
+        dealt = table.repartition(parts)
+        found.append({r["path"]: r["embedding"] for r in C.embed(dealt, C.fit_encoder(dealt), 70).collect()})
+    assert found[0] == found[1] and found[0][0] == found[0][2] != found[0][1]
+    assert all(len(v) == 70 for v in found[0].values()) and not any(found[0][4] + found[0][5])
+    encoder = C.fit_encoder(table)
+    near = C.nearest_texts(C.embed(table, encoder), found_vector(spark, encoder, "КІТ спить!"), 2).collect()
+    assert [r["path"] for r in near] == [0, 2] and near[0]["cosine"] > 0.5
+    assert C.nearest_texts(C.embed(table, encoder), [0.0] * 64).count() == 0
+
+
+def found_vector(spark, encoder, text):
+    return C.embed(spark.createDataFrame([(text,)], "message_text string"), encoder).first()["embedding"]
+
+
+def test_text_search_returns_the_chosen_columns(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    text = plans.chat_messages(spark, folder).where("length(message_text) > 20").first()["message_text"]
+    found = plans.nearest_messages(spark, folder, text, k=1, columns=("dialog", "message_text"))
+    (row,) = found.collect()
+    assert found.columns == ["dialog", "message_text", "cosine"] and row["cosine"] == pytest.approx(1)
+
+
+def test_toxicity_report_is_measured_on_unseen_texts(spark, data_root, monkeypatch):
+    models, train = [], C.train_toxicity
+    monkeypatch.setattr(C, "train_toxicity", lambda pairs: models.append((pairs, train(pairs))) or models[-1][1])
+    folder = str(data_root / "sf0.01")
+    toxic, rate = plans.toxicity_job(spark, folder)
+    (seen, model), (counts,) = models[0], rate.collect()
+    assert counts["toxic"] == toxic.count() <= counts["total"]
+    _, test = C.held_out(C.training_pairs(plans.label_store(spark, folder)))
+    assert test.join(seen, "message_text", "left_semi").count() == 0
+    scored = C.score_toxicity(test, model).selectExpr("toxicity", "CAST(category = 'toxic' AS DOUBLE) AS label")
+    assert BinaryClassificationEvaluator(rawPredictionCol="toxicity").evaluate(scored) >= 0.8
