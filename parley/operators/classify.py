@@ -223,11 +223,12 @@ def embed(messages: DataFrame, encoder: PipelineModel, size: int = 64) -> DataFr
     v = F.unwrap_udt("_vec")
     signs = lambda i: F.array(*[F.xxhash64(i, F.lit(part)) for part in range((size + 63) // 64)])
     terms = F.zip_with(v["indices"], v["values"], lambda i, w: F.struct(w.alias("w"), signs(i).alias("h")))
-    out = encoder.transform(messages).withColumn("_terms", terms)
+    out = encoder.transform(messages)
     up = lambda t, d: F.get(t["h"], F.floor(d / 64).cast("int")).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), d % 64)) != 0
-    total = lambda d: F.aggregate("_terms", F.lit(0.0), lambda a, t: a + F.when(up(t, d), t["w"]).otherwise(-t["w"]))
-    return (out.withColumn("embedding", F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda d: total(d).cast("float")))
-            .drop("_words", "_tf", "_vec", "_terms"))
+    total = lambda ts, d: F.aggregate(ts, F.lit(0.0), lambda a, t: a + F.when(up(t, d), t["w"]).otherwise(-t["w"]))
+    project = lambda ts: F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda d: total(ts, d).cast("float"))
+    # As the argument of a function, the terms are hashed once and not again for each dimension.
+    return out.withColumn("embedding", F.get(F.transform(F.array(terms), project), F.lit(0))).drop("_words", "_tf", "_vec")
 
 
 def nearest_texts(embedded: DataFrame, query: list[float], k: int = 3, key: str = "path") -> DataFrame:
@@ -237,6 +238,6 @@ def nearest_texts(embedded: DataFrame, query: list[float], k: int = 3, key: str
     """
     q = F.array(*[F.lit(float(x)) for x in query])
     dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda s, x: s + x)
-    v = F.col("embedding")
-    return (embedded.withColumn("cosine", F.try_divide(dot(v, q), F.sqrt(dot(v, v)) * F.lit(math.sqrt(sum(x * x for x in query)))))
+    cosine = lambda v: F.try_divide(dot(v, q), F.sqrt(dot(v, v)) * F.lit(math.sqrt(sum(x * x for x in query))))
+    return (embedded.withColumn("cosine", F.get(F.transform(F.array("embedding"), cosine), F.lit(0)))
             .filter(F.col("cosine").isNotNull()).orderBy(F.round("cosine", 9).desc(), F.col(key).asc()).limit(k))
