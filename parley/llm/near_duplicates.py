@@ -116,7 +116,7 @@ def links_between(table: pa.Table, similarity: float) -> pa.Table:
     """
     read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table.column(name)]
     node, component = (table.column(c).to_numpy() for c in ("node", "component"))
-    shingles, weights = read("shingles", "<u8"), np.concatenate(read("weights", "<f2")).astype(np.float32)
+    shingles, weights = read("shingles", "<u8"), np.concatenate(read("weights", "<f4"))
     ends = np.cumsum([len(x) for x in shingles])
     owner = np.repeat(np.arange(len(node)), np.diff(ends, prepend=0))
     _, term, count = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
@@ -199,7 +199,7 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
                 cut = np.searchsorted(owner, np.arange(1, block.n))
                 yield pa.RecordBatch.from_pydict({
                     "node": batch.column("node").slice(block.first_row, block.n), "shingles": pa.array([x.tobytes() for x in np.split(shingles, cut)], pa.binary()),
-                    "weights": pa.array([x.astype("<f2").tobytes() for x in np.split(weights, cut)], pa.binary())})
+                    "weights": pa.array([x.astype("<f4").tobytes() for x in np.split(weights, cut)], pa.binary())})
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     first_rows = nodes.join(wanted, "node", "left_semi").select("node", "first_id")
@@ -210,8 +210,8 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
         for batch in batches:
             similar = []
             for sa, wa, sb, wb in zip(*(batch.column(c) for c in ("sa", "wa", "sb", "wb")), strict=True):
-                sets = [np.frombuffer(x.as_buffer(), kind) for x, kind in ((sa, "<u8"), (wa, "<f2"), (sb, "<u8"), (wb, "<f2"))]
-                similar.append(weighted_jaccard(sets[0], sets[1].astype(np.float32), sets[2], sets[3].astype(np.float32)) >= similarity)
+                sets = [np.frombuffer(x.as_buffer(), kind) for x, kind in ((sa, "<u8"), (wa, "<f4"), (sb, "<u8"), (wb, "<f4"))]
+                similar.append(weighted_jaccard(*sets) >= similarity)
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     side = lambda end: vectors.select(F.col("node").alias(end), F.col("shingles").alias(f"s{end}"), F.col("weights").alias(f"w{end}"))

@@ -170,6 +170,14 @@ def test_classes_of_drifting_copies_are_whole(spark, monkeypatch):
     assert got == dict(enumerate(classes))
 
 
+def test_near_copies_that_repeat_a_rare_word_are_linked(spark):
+    long = f"{prose(50, 40)} {'selten ' * 20_000}"
+    texts = [long, f"{long} neu", *(prose(60 + i, 20) for i in range(100))]
+    out = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in out.collect()}
+    assert got == {0: (0, 1), 1: (0, 1), **{i: (i, 0) for i in range(2, 102)}}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(60).selectExpr("id AS a", "id + 1 AS b").union(spark.createDataFrame([(90, 80), (80, 80)], "a long, b long"))
     got = {r["node"]: r["component"] for r in connected_components(links).collect()}
