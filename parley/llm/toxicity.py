@@ -1,12 +1,12 @@
 """Toxicity by the nearest labelled texts under exact TF-IDF cosine.
 
-Words count by their first six bytes, so inflected forms meet. The terms are the
-stems that toxic texts have far more often than others, and one common term for
-all other words, which tells dense use from a chance one. Labelled examples lie in an
-inverted index whose postings are grouped in blocks with the greatest weight of each
-term. A text's terms and these maxima bound its cosine with any example of a block;
-blocks are opened from the highest bound down until none can change the nearest
-examples, so the result is exact. The neighbours vote, the nearer the heavier.
+Words count by their first six bytes, so inflected forms meet. Every stem is a term;
+those whose use differs between toxic and other examples weigh more.
+Labelled examples lie in an inverted index: each stem has postings, grouped in blocks
+of examples with the greatest weight of the stem in each block. A text's terms and
+these maxima bound its cosine with any example of a block; blocks are opened from the
+highest bound down until none can change the nearest examples, so the result is exact.
+The neighbours vote, the nearer the heavier.
 """
 
 from __future__ import annotations
@@ -16,135 +16,145 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parley.llm.blocks import LOWER_BYTES, PLAIN_WORDS, Block, Hasher, add_up, blocks, texts_of
+from parley.llm.blocks import LOWER_BYTES, PLAIN_WORDS, Block, Hasher, blocks, texts_of
 
-#: Labelled texts that terms and examples are taken from: those with the lowest id hashes.
-LABELLED_ROWS = 12_000
-EXAMPLES, TERMS, NEIGHBOURS = 8_192, 128, 9
-STEM_BYTES, STEM_BUCKETS, BLOCK = 6, 1 << 18, 64
-#: Standard errors by which a stem's share must differ between the labels; chance seldom reaches it.
-LEAST_STRENGTH = 5.0
-#: Times the share in other texts that a stem's share in toxic ones must be.
-LEAST_LIFT = 1.5
+EXAMPLES, NEIGHBOURS = 8_192, 9
+STEM_BYTES, BLOCK = 6, 64
 
 
-def stems(block: Block, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
-    """Hash bucket of each word's stem, and the text it is in."""
+def stem_counts(block: Block, hasher: Hasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct stems of each text: text, hash and count, ordered by text and hash."""
     starts, ends = block.spans(PLAIN_WORDS)
-    hashes = hasher.ranges(hasher.prefix(block.data), starts, np.minimum(ends, starts + STEM_BYTES))
-    return (hashes % np.uint64(STEM_BUCKETS)).astype(np.int64), block.owners(starts)
+    stems = hasher.ranges(hasher.prefix(block.data), starts, np.minimum(ends, starts + STEM_BYTES))
+    owner = block.owners(starts)
+    order = np.lexsort((stems, owner))
+    owner, stems = owner[order], stems[order]
+    first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (stems[1:] != stems[:-1]))) if len(order) else order
+    return owner[first], stems[first], np.diff(np.append(first, len(order)))
 
 
-def choose_terms(labelled: DataFrame, terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the stems most tied to toxic texts, and the rarity of each and of the rest."""
-    def count(batches):
-        total, hasher = np.zeros((3, STEM_BUCKETS), np.int64), Hasher(LOWER_BYTES)
-        for batch in batches:
-            label = np.asarray(batch.column("label"))
-            total[2, :2] += np.bincount(label, minlength=2)
-            for block in blocks(batch.column("text")):
-                bucket, owner = stems(block, hasher)
-                seen = np.unique(owner * STEM_BUCKETS + bucket)
-                toxic = label[block.first_row + seen // STEM_BUCKETS] == 1
-                for k, part in enumerate((seen[~toxic], seen[toxic])):
-                    total[k] += np.bincount(part % STEM_BUCKETS, minlength=STEM_BUCKETS)
-        return total
-
-    total = add_up(labelled.select("text", "label"), count)
-    with_stem, texts = total[:2].astype(float), np.maximum(total[2, :2].astype(float), 1)[:, None]
-    share = with_stem / texts
-    pooled = (with_stem.sum(axis=0) + 1) / (texts.sum() + 2)
-    strength = (share[1] - share[0]) / np.sqrt(pooled * (1 - pooled) * (1 / texts).sum())
-    strength[(with_stem.sum(axis=0) < 3) | (share[1] < LEAST_LIFT * share[0])] = 0
-    chosen = np.sort(np.argsort(-strength, kind="stable")[:terms])
-    chosen = chosen[strength[chosen] >= LEAST_STRENGTH]
-    return chosen, np.append(1 + np.log((texts.sum() + 1) / (with_stem.sum(axis=0)[chosen] + 1)), 1.0)
-
-
-def vectors(block: Block, hasher: Hasher, chosen: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """Unit TF-IDF vectors of a block's texts: root of the count times rarity; the last term is all other words."""
-    bucket, owner = stems(block, hasher)
-    at = np.minimum(np.searchsorted(chosen, bucket), max(len(chosen) - 1, 0))
-    term = np.where(chosen[at] == bucket, at, len(chosen)) if len(chosen) else np.zeros(len(bucket), np.int64)
-    width = len(chosen) + 1
-    counts = np.bincount(owner * width + term, minlength=block.n * width).reshape(block.n, width)
-    weights = np.sqrt(counts) * rarity
-    return (weights / np.maximum(np.sqrt((weights**2).sum(axis=1, keepdims=True)), 1e-12)).astype(np.float32)
+def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    done = np.cumsum(size)
+    return np.repeat(first - done + size, size) + np.arange(done[-1] if len(done) else 0)
+
+
+def ties(term: np.ndarray, with_stem: np.ndarray, toxic: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How much each stem tells about the label: 1, and more by the standard errors between its shares in toxic and other examples."""
+    texts = np.maximum(np.bincount(labels, minlength=2), 1)
+    in_toxic = np.bincount(term, toxic, len(with_stem))
+    pooled = (with_stem + 1) / (len(labels) + 2)
+    gap = np.abs(in_toxic / texts[1] - (with_stem - in_toxic) / texts[0])
+    return 1 + gap / np.sqrt(pooled * (1 - pooled) * (1 / texts).sum())
 
 
 class BlockMaxIndex:
-    """Examples in blocks, with the greatest weight of each term in each block."""
-
-    def __init__(self, examples: np.ndarray):
-        # examples that lean on the same term lie together, which keeps the bounds tight
-        self.order = np.lexsort((examples[:, -1], examples[:, :-1].argmax(axis=1) if examples.shape[1] > 1 else np.zeros(len(examples))))
-        self.examples = examples[self.order]
-        self.cuts = range(0, len(examples), BLOCK)
-        self.most = np.stack([self.examples[a : a + BLOCK].max(axis=0) for a in self.cuts], 1) if len(examples) else np.zeros((examples.shape[1], 0), np.float32)
-
-    def nearest(self, query: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of highest cosine, with it; equal ones in index order."""
-        used = np.flatnonzero(query)
-        ids, cosines = np.empty(0, np.int64), np.empty(0, np.float32)
+    """Postings of examples by stem, in blocks of examples with the greatest weight of each stem in each block.
+
+    A weight is the root of the stem's count times its rarity among the examples and its tie
+    to their labels, over the length of the example's vector. Without the tie, texts on one
+    subject would be nearest, whatever their tone.
+    """
+
+    def __init__(self, owner: np.ndarray, stems: np.ndarray, counts: np.ndarray, labels: np.ndarray):
+        self.n = n = len(labels)
+        self.stems, term, with_stem = np.unique(stems, return_inverse=True, return_counts=True)
+        # the last is that of stems in no example
+        self.rarity = (1 + np.log((n + 1) / (np.append(with_stem, 0) + 1))) * np.append(ties(term, with_stem, labels[owner], labels), 1)
+        weights = np.sqrt(counts) * self.rarity[term]
+        weights /= np.sqrt(np.bincount(owner, weights**2, n))[owner]
+        # examples that lean on the same stem lie together, which keeps the bounds tight
+        heaviest = np.zeros(n, np.int64)
+        by_weight = np.argsort(weights, kind="stable")
+        heaviest[owner[by_weight]] = term[by_weight]
+        self.order = np.argsort(heaviest, kind="stable")
+        place = np.empty(n, np.int64)
+        place[self.order] = np.arange(n)
+        at = np.lexsort((place[owner], term))
+        term, self.places, self.weights = term[at], place[owner[at]], weights[at]
+        cell = term * (n // BLOCK + 1) + self.places // BLOCK
+        first = np.flatnonzero(np.append(True, cell[1:] != cell[:-1])) if len(cell) else cell
+        self.cells = np.append(first, len(cell))
+        self.cell_block = self.places[first] // BLOCK
+        self.most = np.maximum.reduceat(self.weights, first) if len(first) else np.empty(0)
+        self.first_cell = np.searchsorted(term[first], np.arange(len(self.stems) + 1))
+
+    def nearest(self, stems: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k examples of highest cosine above 0, with it; of equal ones those that were given first."""
+        term = np.minimum(np.searchsorted(self.stems, stems), max(len(self.stems) - 1, 0))
+        known = self.stems[term] == stems if len(self.stems) else np.zeros(len(stems), bool)
+        query = np.sqrt(counts) * self.rarity[np.where(known, term, -1)]
+        query, term = (query / np.sqrt((query**2).sum()))[known], term[known]
+        size = self.first_cell[term + 1] - self.first_cell[term]
+        cells, query = _ranges(self.first_cell[term], size), np.repeat(query, size)
+        bounds = np.bincount(self.cell_block[cells], self.most[cells] * query, self.n // BLOCK + 1)
         ranked = np.argsort(-bounds, kind="stable")
-        opened, step = 0, 2
-        while opened < len(ranked) and (len(ids) < k or bounds[ranked[opened]] > cosines[-1] + 1e-6):
-            rows = (ranked[opened : opened + step, None] * BLOCK + np.arange(BLOCK)).ravel()
-            rows = rows[rows < len(self.examples)]
-            ids = np.append(ids, rows)
-            cosines = np.append(cosines, self.examples[rows[:, None], used] @ query[used])
-            best = np.argsort(-cosines, kind="stable")[:k]
+        rank = np.empty(len(ranked), np.int64)
+        rank[ranked] = np.arange(len(ranked))
+        rank = rank[self.cell_block[cells]]
+        ids, cosines = np.empty(0, np.int64), np.empty(0)
+        opened, step = 0, 8
+        while opened < len(ranked) and bounds[ranked[opened]] > 0 and (len(ids) < k or bounds[ranked[opened]] > cosines[-1] - 1e-6):
+            some = np.flatnonzero((rank >= opened) & (rank < opened + step))
+            size = self.cells[cells[some] + 1] - self.cells[cells[some]]
+            postings = _ranges(self.cells[cells[some]], size)
+            found = np.bincount(self.places[postings], self.weights[postings] * np.repeat(query[some], size), self.n)
+            least = np.partition(found, -k)[-k] if len(found) > k else 0
+            new = np.flatnonzero((found >= least) & (found > 0))
+            ids, cosines = np.append(ids, self.order[new]), np.append(cosines, found[new])
+            best = np.lexsort((ids, -cosines))[:k]
             ids, cosines = ids[best], cosines[best]
-            opened, step = opened + step, step * 2
-        return self.order[ids], cosines
+            opened, step = opened + step, step * 4
+        return ids, cosines
 
 
 def score_texts(documents: DataFrame, labelled_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                examples: int = EXAMPLES, terms: int = TERMS, k: int = NEIGHBOURS, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
+                examples: int = EXAMPLES, k: int = NEIGHBOURS) -> DataFrame:
     """``doc_id, score, evidence`` for each input row; the score is the share of toxic votes among the nearest examples.
 
     ``labelled_ids`` has ``doc_id`` and ``label`` (1 toxic, 0 not); their texts are
-    looked up in ``documents``. An id with both labels counts as toxic. ``evidence``
-    holds the three nearest examples' ids, labels and cosines. A text without
-    words, null included, gets the labelled texts' share of toxic ones, and so does
-    every text if nothing is labelled (0 then). Ties go to the smaller id. Repeated
-    rows are scored one by one. Labelled texts are scored without their own vote.
+    looked up in ``documents``, and those with the lowest id hashes are the examples.
+    An id with both labels counts as toxic. ``evidence`` holds the three nearest
+    examples' ids, labels and cosines. A text that shares no stem with an example,
+    null included, gets the examples' share of toxic ones, and so does every text if
+    nothing is labelled (0 then). Ties go to the smaller id. Repeated rows are scored
+    one by one. Labelled texts are scored without their own vote.
     """
     texts, spark = texts_of(documents, id_col, text_col), documents.sparkSession
-    ids = (labelled_ids.select(F.col("doc_id").cast("long"), F.col("label").cast("int")).dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows))
-    labelled = texts.join(F.broadcast(ids), "doc_id")
-    chosen, rarity = choose_terms(labelled, terms)
+    ids = labelled_ids.select(F.col("doc_id").cast("long"), F.col("label").cast("int")).dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
+    ids = ids.join(texts.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
 
     def represent(batches):
         hasher = Hasher(LOWER_BYTES)
         for batch in batches:
             for block in blocks(batch.column("text")):
+                owner, stems, counts = stem_counts(block, hasher)
+                cut = np.searchsorted(owner, np.arange(1, block.n))
                 rows = [batch.column(c).slice(block.first_row, block.n) for c in ("doc_id", "label")]
-                yield pa.RecordBatch.from_arrays([*rows, pa.array([v.tobytes() for v in vectors(block, hasher, chosen, rarity)], pa.binary())], ["doc_id", "label", "vector"])
+                packed = [pa.array([x.tobytes() for x in np.split(column, cut)], pa.binary()) for column in (stems, counts.astype("<i4"))]
+                yield pa.RecordBatch.from_arrays([*rows, *packed], ["doc_id", "label", "stems", "counts"])
 
-    rows = (labelled.mapInArrow(represent, "doc_id long, label int, vector binary").orderBy(F.xxhash64("doc_id"), "doc_id", "vector").limit(examples).collect())
-    rows.sort(key=lambda r: (r["doc_id"], r["vector"]))
-    shared = spark.sparkContext.broadcast((np.array([r["doc_id"] for r in rows], np.int64), np.array([r["label"] for r in rows], np.int64),
-                                           np.frombuffer(b"".join(r["vector"] for r in rows), np.float32).reshape(len(rows), len(chosen) + 1)))
+    rows = (texts.join(F.broadcast(ids), "doc_id").mapInArrow(represent, "doc_id long, label int, stems binary, counts binary")
+            .orderBy(F.xxhash64("doc_id"), "doc_id", "stems", "counts").limit(examples).collect())
+    rows.sort(key=lambda r: (r["doc_id"], r["stems"], r["counts"]))
+    owner = np.repeat(np.arange(len(rows)), [len(r["counts"]) // 4 for r in rows])
+    labels = np.array([r["label"] for r in rows], np.int64)
+    index = BlockMaxIndex(owner, np.frombuffer(b"".join(r["stems"] for r in rows), np.uint64), np.frombuffer(b"".join(r["counts"] for r in rows), "<i4"), labels)
+    shared = spark.sparkContext.broadcast((np.array([r["doc_id"] for r in rows], np.int64), labels, index))
 
     def score(batches):
-        hasher, (names, labels, matrix) = Hasher(LOWER_BYTES), shared.value
-        index, prior = BlockMaxIndex(matrix), float(labels.mean()) if len(labels) else 0.0
+        hasher, (names, labels, index) = Hasher(LOWER_BYTES), shared.value
+        prior = float(labels.mean()) if len(labels) else 0.0
         for batch in batches:
             own = np.asarray(batch.column("doc_id").fill_null(-1))
             for block in blocks(batch.column("text")):
-                queries = vectors(block, hasher, chosen, rarity)
-                bounds, scores, evidence = queries @ index.most, [], []
-                for i, query in enumerate(queries):
-                    if not len(names) or not query.any():
-                        scores.append(prior)
-                        evidence.append([])
-                        continue
-                    near, cosines = index.nearest(query, bounds[i], k + 1)
+                owner, stems, counts = stem_counts(block, hasher)
+                cut, scores, evidence = np.searchsorted(owner, np.arange(block.n + 1)), [], []
+                for i in range(block.n):
+                    near, cosines = index.nearest(stems[cut[i] : cut[i + 1]], counts[cut[i] : cut[i + 1]], k + 1)
                     others = names[near] != own[block.first_row + i]
                     near, cosines = near[others][:k], cosines[others][:k]
-                    votes = 1 / (np.arccos(np.clip(cosines.astype(float), -1, 1)) + 0.02)
+                    votes = 1 / (np.arccos(np.clip(cosines, -1, 1)) + 0.02)
                     scores.append(float(votes @ labels[near] / votes.sum()) if len(near) else prior)
                     evidence.append([{"doc_id": int(names[j]), "label": int(labels[j]), "cosine": float(c)} for j, c in zip(near[:3], cosines)])
                 kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("label", pa.int32()), ("cosine", pa.float64())]))

@@ -199,14 +199,28 @@ def test_toxicity_learns_a_word_and_stays_exact(spark, docs):
     scores = {r["doc_id"]: r["score"] for r in toxicity.score_texts(table, labels).collect()}
     assert all((scores[i] >= 0.7) == (i % 4 == 0) for i in range(250, 400))
     r = np.random.default_rng(0)
-    examples = np.abs(r.normal(size=(500, 9))).astype(np.float32) * (r.random((500, 9)) < 0.4)
-    index = toxicity.BlockMaxIndex(examples)
-    for query in examples[:40]:
-        _, cosines = index.nearest(query, query @ index.most, 7)
-        assert cosines == pytest.approx(np.sort(examples @ query)[::-1][:7], abs=1e-5)
+    counts = r.integers(1, 5, (500, 90)) * (r.random((500, 90)) < 0.2)
+    owner, stems = np.nonzero(counts)
+    index = toxicity.BlockMaxIndex(owner, stems.astype(np.uint64), counts[owner, stems], r.integers(0, 2, 500))
+    examples = np.sqrt(counts) * index.rarity[:-1]
+    examples /= np.sqrt((examples**2).sum(axis=1, keepdims=True))
+    for i in range(40):
+        used = np.flatnonzero(counts[i])
+        near, cosines = index.nearest(used.astype(np.uint64), counts[i, used], 7)
+        assert cosines == pytest.approx(np.sort(examples @ examples[i])[::-1][:7], abs=1e-5)
+        assert cosines == pytest.approx(examples[near] @ examples[i], abs=1e-5)
     assert {r["score"] for r in toxicity.score_texts(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_toxicity_knows_insults_of_few_examples(spark):
+    # 150 made-up words stand for insults, each in ten labelled texts.
+    texts = [(i, f"{prose(i, 6)} {f'q{i // 2 % 150}z' * 2 if i % 2 else ''} {prose(-i - 1, 6)}") for i in range(3300)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(3000)], "doc_id long, label int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), labels).collect()}
+    assert min(scores[i] for i in range(3001, 3300, 2)) >= 0.7
+    assert np.mean([scores[i] for i in range(3000, 3300, 2)]) < 0.6
+
+
 def test_archives_round_trip_in_order(spark, tmp_path):
     page = "<p>é\r\n\r\nWARC/1.1</p>" * 9
     pages = [(5, "http://b.example/x", page), (2, "http://a.example/", page), (7, None, None), (8, "no url\n", "kurz"), (9, "http://b.example/x", "kurz"), (3, "http://a.b.example/?q", page)]
