@@ -5,8 +5,10 @@ is smallest there. Equal stretches hold the same anchor at the same place, so on
 anchors that two texts share can lie in a repeat. The work has three steps:
 
 1. Anchors are grouped by hash; those of a single text drop out.
-2. What surrounds the others (every stretch around the anchor) is grouped by anchor.
-   Each group range gets an enhanced suffix array. A scan with a stack over its
+2. What surrounds the others (every stretch around the anchor) is dealt twice, by the
+   anchor with the bytes before it and by the anchor with those after it: each stretch
+   holds one of the two whole, and texts that share little more than the anchor part.
+   Each group range gets an enhanced suffix array; a large group is first parted by more bytes. A scan with a stack over its
    common-prefix lengths walks the tree of prefix intervals; an interval whose
    occurrences have different bytes before them is a maximal repeat, and all its
    occurrences are reported, not only neighbours.
@@ -32,9 +34,9 @@ GRAM = 24
 #: Anchors that a task gathers before it hands them on.
 GATHERED = 700_000
 PACKED = "part int, kind int, a binary, b binary, c binary, d binary"
-#: Surroundings in one suffix array, if no single anchor has more.
+#: Surroundings in one suffix array.
 ARRAY_ROWS = 8_000
-ANCHOR, FOUND, AROUND = 0, 1, 2
+ANCHOR, FOUND, BEFORE, AFTER = 0, 1, 2, 3
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -258,10 +260,47 @@ def repeated_around(around: np.ndarray, left: np.ndarray, right: np.ndarray, ids
     return low, high
 
 
+def repeated_in_parts(around: np.ndarray, left: np.ndarray, right: np.ndarray, ids: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """What ``repeated_around`` finds, from suffix arrays of at most ``ARRAY_ROWS`` strings.
+
+    Stretches that start in a range of offsets have their middle bytes in common, so
+    strings are grouped by these. The offsets of a group that is too large are halved,
+    which leaves more bytes in common, down to one offset, where equal bytes are the repeat.
+    """
+    n, size = around.shape
+    low, high = np.full(n, size, np.int64), np.zeros(n, np.int64)
+    todo = [(np.arange(n), 0, size - min_bytes + 1)]
+    while todo:
+        rows, a, b = todo.pop()
+        rows = rows[np.maximum(left[rows], a) + min_bytes <= np.minimum(right[rows], b - 1 + min_bytes)]
+        key = _row_hashes(around[rows, b - 1 : a + min_bytes])
+        order = np.argsort(key)
+        rows, first, begin = rows[order], np.append(_runs(key[order]), len(order)), 0
+        if b - a == 1:
+            if len(rows):
+                later = rows[ids[rows] > np.repeat(np.minimum.reduceat(ids[rows], first[:-1]), np.diff(first))]
+                low[later], high[later] = np.minimum(low[later], a), np.maximum(high[later], a + min_bytes)
+            continue
+        while begin < len(rows):
+            end = int(first[max(np.searchsorted(first, begin + ARRAY_ROWS, "right") - 1, np.searchsorted(first, begin, "right"))])
+            some, begin = rows[begin:end], end
+            if len(some) > ARRAY_ROWS:
+                todo += [(some, a, (a + b) // 2), (some, (a + b) // 2, b)]
+                continue
+            width = b - 1 + min_bytes - a
+            start, stop = repeated_around(around[some, a : a + width], np.clip(left[some] - a, 0, width), np.clip(right[some] - a, 0, width), ids[some], min_bytes)
+            real = start < stop
+            some = some[real]
+            low[some], high[some] = np.minimum(low[some], start[real] + a), np.maximum(high[some], stop[real] + a)
+    return low, high
+
+
 def repeated_spans(texts: DataFrame, anchors: DataFrame, parts: int, min_bytes: int) -> DataFrame:
     """``row_key, spans``: the byte ranges of each text that repeat in one with a smaller id, as pairs of 32-bit integers."""
     reach = min_bytes - GRAM
     size = reach + min_bytes
+    # the offsets at which stretches start that hold the bytes before the anchor, and those after it
+    sides = {BEFORE: (0, reach // 2 + 1), AFTER: (reach // 2 + 1, reach + 1)}
     deal_rows = lambda rows, low, high: _deal(FOUND, (rows.view(np.uint64) % np.uint64(parts)).astype(np.int32), rows, np.stack([low, high], 1).astype("<i4"))
 
     def merge(around, row, ids, where):
@@ -294,30 +333,29 @@ def repeated_spans(texts: DataFrame, anchors: DataFrame, parts: int, min_bytes:
                 keep, spans = merge(around, names, ids, where)
                 yield deal_rows(*spans)
                 around, names, ids, where = around[keep], names[keep], ids[keep], where[keep]
-                key = _row_hashes(around[:, reach : reach + GRAM])
-                yield _deal(AROUND, (key % np.uint64(parts)).astype(np.int32), around, names, ids, where)
+                for side, (a, b) in sides.items():
+                    width = b - 1 + min_bytes - a
+                    at, left, right = where[:, 0] + a, np.clip(where[:, 1] - a, 0, width), np.clip(where[:, 2] - a, 0, width)
+                    some = right - left >= min_bytes
+                    key = _row_hashes(around[some, b - 1 : a + min_bytes])
+                    yield _deal(side, (key % np.uint64(parts)).astype(np.int32), around[some, a : a + width], names[some], ids[some], np.stack([at, left, right], 1)[some].astype("<i4"))
 
     def compare(batches):
-        got = _gather(batches, {AROUND: ["u1", "<i8", "<i8", "<i4"], FOUND: ["<i8", "<i4"]})
-        around, names, ids, where = got[AROUND]
-        around, where = around.reshape(-1, size), where.reshape(-1, 3)
+        kinds = ["u1", "<i8", "<i8", "<i4"]
+        got = _gather(batches, {BEFORE: kinds, AFTER: kinds, FOUND: ["<i8", "<i4"]})
         rows, spans = got[FOUND][0], got[FOUND][1].reshape(-1, 2)
         yield deal_rows(rows, spans[:, 0], spans[:, 1])
-        if len(around):
-            keep, spans = merge(around, names, ids, where)
-            yield deal_rows(*spans)
-            # ranges of anchors, so that the suffix array of one range stays small
-            around, names, ids, where = around[keep], names[keep], ids[keep], where[keep]
-            key = _row_hashes(around[:, reach : reach + GRAM])
-            order = np.argsort(key)
-            first, begin = np.append(_runs(key[order]), len(order)), 0
-            while begin < len(order):
-                end = int(first[max(np.searchsorted(first, begin + ARRAY_ROWS, "right") - 1, np.searchsorted(first, begin, "right"))])
-                some, begin = order[begin:end], end
-                at, left, right = where[some].T
-                low, high = repeated_around(around[some], left, right, ids[some], min_bytes)
+        for side, (a, b) in sides.items():
+            around, names, ids, where = got.pop(side)
+            around, where = around.reshape(-1, b - 1 + min_bytes - a), where.reshape(-1, 3)
+            if len(around):
+                keep, spans = merge(around, names, ids, where)
+                yield deal_rows(*spans)
+                around, names, ids, where = around[keep], names[keep], ids[keep], where[keep]
+                at, left, right = where.T
+                low, high = repeated_in_parts(around, left, right, ids, min_bytes)
                 real = low < high
-                yield deal_rows(names[some][real], (at + low)[real], (at + high)[real])
+                yield deal_rows(names[real], (at + low)[real], (at + high)[real])
 
     def by_row(batches):
         rows, spans = _gather(batches, {FOUND: ["<i8", "<i4"]})[FOUND]

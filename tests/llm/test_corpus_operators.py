@@ -131,6 +131,29 @@ def test_repeated_passages_equal_plain_search(docs, rows):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_common_phrase_is_compared_in_small_arrays(spark, monkeypatch):
+    r, phrase = random.Random(8), "All rights reserved by the made-up firm Q."
+    around = [prose(100 + i, 12) for i in range(40)]
+    texts = [f"{r.choice(around)[-r.randint(0, 40):]}{phrase}{r.choice(around)[:r.randint(0, 40)]}".encode() for _ in range(600)]
+    first = {}
+    for i, b in enumerate(texts):
+        for p in range(len(b) - 49):
+            first.setdefault(b[p : p + 50], i)
+    want = {i: len({q for p in range(len(b) - 49) if first[b[p : p + 50]] < i for q in range(p, p + 50)}) for i, b in enumerate(texts)}
+    sizes, plain = [], repeats.repeated_around
+    monkeypatch.setattr(repeats, "ARRAY_ROWS", 50)
+    monkeypatch.setattr(repeats, "repeated_around", lambda around, *rest: sizes.append(len(around)) or plain(around, *rest))
+    at = [b.index(phrase.encode()) + 9 for b in texts]
+    rows = np.array([list((bytes(26) + b + bytes(76))[p : p + 76]) for b, p in zip(texts, at)], np.uint8)
+    left, right = (np.array(x) for x in zip(*((max(26 - p, 0), min(len(b) + 26 - p, 76)) for b, p in zip(texts, at))))
+    got = repeats.repeated_in_parts(rows, left, right, np.arange(600), 50)
+    whole = plain(rows, left, right, np.arange(600), 50)
+    assert all((x == y).all() for x, y in zip(got, whole)) and (got[0] < got[1]).any()
+    assert max(sizes) <= 50
+    table = spark.createDataFrame([(i, b.decode("utf-8", "ignore")) for i, b in enumerate(texts)], "doc_id long, text string")
+    assert {x["doc_id"]: x["n_removed"] for x in repeats.remove_repeats(table, parts=3).collect()} == want
+
+
 def test_near_duplicates(spark, docs, rows):
     base = prose(20, 500).split()
     near = [(100 + i, " ".join(base[:k] + ["neu"] + base[k + 1 :])) for i, k in enumerate(range(5, 480, 40))]
