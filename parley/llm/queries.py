@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import chunks, contamination, idfiles, licenses, near_duplicates, quality, repeats, toxicity, warc
+from parley.llm import chunks, contamination, idfiles, infill, language_model, licenses, near_duplicates, quality, repeats, toxicity, warc
 from parley.session import run_dir
 from parley.sources.tables import read_input
 
@@ -75,3 +75,16 @@ def page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc.write_archives(read_input(spark, tables_dir, "pages"), folder)
     captures = warc.capture_index(spark, folder)
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "time", "archive", "offset")
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a word model finds every document, learnt from all documents but a held-out tenth."""
+    docs, held_out = read_input(spark, tables_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model = language_model.train_model(docs.where(~held_out))
+    return language_model.score_texts(docs, model).withColumn("held_out", held_out)
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document with its middle moved to the end, and of the text restored from that."""
+    texts = infill.restore_texts(infill.fill_in_middle(read_input(spark, tables_dir, "documents")))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
