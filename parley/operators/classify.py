@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import json
 import math
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -18,16 +20,21 @@ from pyspark.ml.feature import (
     HashingTF, IDF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.functions import WORD_PATTERN
+from parley.functions import WORD_PATTERN, hash_fraction
 from parley.operators.labels import is_labelled, with_dataset
+from parley.operators.ordering import rank_rows
+from parley.session import materialize
 
 TOXIC = "toxic"
 NUM_FEATURES = 1 << 18
 TRAIN_ROWS_PER_PARTITION = 100_000
+#: Models that are trained side by side have fewer term buckets, as the optimizer keeps some 20 copies of each model's weights.
+FOLD_FEATURES = 1 << 15
 
 
 def text_feature_stages(text_col: str = "message_text", num_features: int = NUM_FEATURES,
@@ -111,7 +118,8 @@ def toxicity_by_dialog(scored: DataFrame, threshold: float = 0.98) -> DataFrame:
     return toxicity_by(scored, ["dialog"], threshold)
 
 
-def train_classifier(pairs: DataFrame, reg: float = 0.001, max_iter: int = 20) -> PipelineModel:
+def train_classifier(pairs: DataFrame, reg: float = 0.001, max_iter: int = 20,
+                     num_features: int = NUM_FEATURES) -> PipelineModel:
     """Single-label multi-class model over the categories present in ``pairs``.
 
     Categories are indexed by frequency for training only; the saved pipeline
@@ -123,7 +131,7 @@ def train_classifier(pairs: DataFrame, reg: float = 0.001, max_iter: int = 20) -
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                             regParam=reg, elasticNetParam=0.0, maxIter=max_iter,
                             standardization=False)
-    fitted = Pipeline(stages=text_feature_stages() + [lr]).fit(indexer.transform(pairs))
+    fitted = Pipeline(stages=text_feature_stages(num_features=num_features) + [lr]).fit(indexer.transform(pairs))
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
     return PipelineModel(stages=fitted.stages + [back])
 
@@ -133,6 +141,50 @@ def classify(messages: DataFrame, model: PipelineModel) -> DataFrame:
     return _drop_work_columns(model.transform(messages))
 
 
+def rank_classes(texts: DataFrame, model: PipelineModel) -> DataFrame:
+    """Adds ``predicted``, its probability ``confidence``, and ``margin``, how far the second best class lies behind.
+
+    With a single class the margin is its whole probability.
+    """
+    best = F.reverse(F.array_sort(vector_to_array("probability")))
+    return _drop_work_columns(model.transform(texts).withColumn("_best", best)
+                              .withColumns({"confidence": F.col("_best")[0], "margin": F.col("_best")[0] - F.coalesce(F.get("_best", F.lit(1)), F.lit(0.0))})).drop("_best")
+
+
+def predict_unseen(pairs: DataFrame, folds: int = 5, seed: str = "folds") -> DataFrame:
+    """``message_text, predicted, confidence`` for each labelled text, by a model that never saw the text.
+
+    Texts are dealt to ``folds`` by their hash, so all labels of a text share a fold, and each
+    fold is judged by a model of the others. Folds without texts are skipped. Where all texts
+    share one fold nothing can judge them, and the result is empty.
+    """
+    dealt = materialize(pairs.withColumn("_fold", F.floor(hash_fraction("message_text", seed) * folds)))
+    used = [r[0] for r in dealt.select("_fold").distinct().collect()]
+
+    def judge(fold: int) -> DataFrame:
+        model = train_classifier(dealt.where(F.col("_fold") != fold), num_features=FOLD_FEATURES)
+        return rank_classes(dealt.where(F.col("_fold") == fold).select("message_text").distinct(), model)
+
+    # Training is many short jobs, so the folds are trained side by side.
+    with ThreadPool(folds) as pool:
+        judged = pool.map(inheritable_thread_target(dealt.sparkSession)(judge), used if len(used) > 1 else [])
+    none = dealt.limit(0).select("message_text", F.lit("").alias("predicted"), F.lit(0.0).alias("confidence"))
+    return reduce(DataFrame.union, [j.select(none.columns) for j in judged], none)
+
+
+def suspect_labels(pairs: DataFrame, folds: int = 5) -> DataFrame:
+    """Each labelled pair with what a model of other texts says, and whether it disagrees (``suspect``)."""
+    return (pairs.join(predict_unseen(pairs, folds), "message_text")
+            .select("message_text", "category", "predicted", "confidence", (F.col("predicted") != F.col("category")).alias("suspect")))
+
+
+def labelling_priorities(queued: DataFrame, model: PipelineModel) -> DataFrame:
+    """``rank, message_text, category, margin``: the texts that the model is least sure of come first."""
+    ranked = rank_rows(rank_classes(queued.select("message_text").distinct(), model).select("message_text", F.col("predicted").alias("category"), "margin"),
+                       [F.round("margin", 9).asc(), F.col("message_text").asc()])
+    return ranked.select(F.col("rank").cast("long").alias("rank"), "message_text", "category", "margin")
+
+
 def evaluate(predictions: DataFrame, truth: str = "category",
              predicted: str = "predicted") -> DataFrame:
     """Per-category confusion counts with precision, recall and F1 (null on a zero denominator)."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from parley.functions import STOP_WORDS_UK
 from parley.operators.joins import bounded_broadcast
-from parley.operators.text import clean_terms_long, lemma_table, lemmatize_long
+from parley.operators.text import clean_terms_long
 from parley.session import materialize
 
 # Term statistics tables broadcast back to the term rows only below this size.
@@ -115,14 +115,23 @@ def keyword_search(docs: DataFrame, dictionary: DataFrame, terms: Iterable[str],
     nothing else, and ``N`` is a plain document count, so the search never
     aggregates the whole vocabulary.
     """
-    spark = docs.sparkSession
-    query = spark.createDataFrame([(t,) for t in dict.fromkeys(terms)], "token string")
-    wanted = (lemmatize_long(query, lemma_table(dictionary)).select(F.col("lemma").alias("term"))
-              .distinct())
     docs = by_document(docs)
     n_docs = docs.count()
-    postings = clean_terms_long(docs, dictionary).join(F.broadcast(wanted), "term", "left_semi")
-    scores = tf_idf(with_term_statistics(term_frequencies(postings)), n_docs)
+    wanted = query_terms(dictionary, terms)
+    postings = materialize(term_frequencies(clean_terms_long(docs, dictionary).where(F.col("term").isin(wanted))))
+    return best_documents(postings, n_docs, k)
+
+
+def query_terms(dictionary: DataFrame, terms: Iterable[str]) -> list[str]:
+    """The distinct lemmas of a query's words."""
+    words = list(dict.fromkeys(terms))
+    lemmas = dict(dictionary.where(F.col("form").isin(words)).select("form", "lemma").collect())
+    return list(dict.fromkeys(lemmas.get(w, w) for w in words))
+
+
+def best_documents(postings: DataFrame, n_docs: int, k: int) -> DataFrame:
+    """``(rank, path, score)``: the ``k`` best of ``n_docs`` documents by the ``postings`` of a query's terms."""
+    scores = tf_idf(with_term_statistics(postings), n_docs)
     hits = scores.groupBy("path").agg(F.sum("score").alias("score"))
     best = hits.orderBy(F.round("score", 9).desc(), F.col("path").asc()).limit(k)
     # At most k rows remain, so ranking them in one partition is bounded.

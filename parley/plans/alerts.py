@@ -1,4 +1,4 @@
-"""Alert jobs: phrase alerts per rule and rendered notifier texts."""
+"""Alert jobs: phrase alerts per rule, rendered notifier texts and the calendar of announced schedules."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parley.functions import parse_day
 from parley.operators import alerts as AL
+from parley.operators.schedules import schedule_entries
 from parley.plans.messages import DEFAULT_SENDER, chat_messages
 from parley.sources import read_input
 
@@ -27,3 +28,8 @@ def phrase_alerts(spark: SparkSession, tables_dir: str, as_of: dt.date | None =
 def render_alerts(spark: SparkSession, tables_dir: str, sender_id: str = DEFAULT_SENDER,
                   dialog: str = "Мирослава К.") -> DataFrame:
     return AL.render_alerts(chat_messages(spark, tables_dir), sender_id, dialog)
+
+
+def schedule_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated entries of all schedules announced in any chat."""
+    return schedule_entries(chat_messages(spark, tables_dir))

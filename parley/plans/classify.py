@@ -11,6 +11,7 @@ from parley.operators.labels import is_labelled
 from parley.operators.partitioning import spread
 from parley.plans.labels import DEFAULT_SEED, label_store
 from parley.plans.messages import DEFAULT_SENDER, chat_messages
+from parley.schemas import UNLABELLED
 from parley.session import run_dir
 from parley.sources import read_json_lines, read_table, write_json, write_table
 
@@ -101,6 +102,19 @@ def evaluate_classifier(spark: SparkSession, tables_dir: str, seed: str = DEFAUL
     return C.evaluate(C.classify(test, model))
 
 
+def suspect_labels(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
+    """Labels that a classifier trained on other texts contradicts, for people to check again."""
+    return C.suspect_labels(C.training_pairs(label_store(spark, tables_dir)), folds)
+
+
+def labelling_priorities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The queued texts that no label exists for, most useful to label first."""
+    store = label_store(spark, tables_dir)
+    pairs = C.training_pairs(store)
+    queued = store.where(F.col("category") == UNLABELLED).join(pairs, "message_text", "left_anti")
+    return C.labelling_priorities(queued, C.train_classifier(pairs))
+
+
 def train_message_classifier(spark: SparkSession, tables_dir: str,
                              seed: str = DEFAULT_SEED) -> DataFrame:
     """Fits the classifier on the Train part; one row with its classes and held-out accuracy."""
