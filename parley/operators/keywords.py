@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from parley.functions import STOP_WORDS_UK
 from parley.operators.joins import bounded_broadcast
-from parley.operators.text import clean_terms_long
+from parley.operators.text import clean_terms_long, explode_tokens, lemma_table, lemmatize_long, tokenize_words
 from parley.session import materialize
 
 # Term statistics tables broadcast back to the term rows only below this size.
@@ -139,6 +139,30 @@ def best_documents(postings: DataFrame, n_docs: int, k: int) -> DataFrame:
     return best.select(F.row_number().over(order).alias("rank"), "path", "score")
 
 
+def similar_documents(docs: DataFrame, dictionary: DataFrame, query: str, k: int = 3) -> DataFrame:
+    """``(rank, path, similarity)``: the ``k`` documents most like a query text, by the cosine of TF-IDF weights.
+
+    All words count, lower-cased and replaced by their lemmas. Weights are as in
+    :func:`tf_idf`, so words of every document weigh nothing. Lengths are worked out
+    only for documents that share a word with the query; others have no similarity.
+    """
+    lemmas = lambda texts: lemmatize_long(explode_tokens(tokenize_words(texts.withColumn("text", F.lower("text")))), lemma_table(dictionary)).withColumnRenamed("lemma", "term")
+    docs = by_document(docs)
+    n_docs = docs.count()
+    tf = materialize(term_frequencies(lemmas(docs)))
+    asked = term_frequencies(lemmas(docs.sparkSession.createDataFrame([("", query)], "path string, text string"))).select("term", F.col("tf").alias("asked"))
+    shared = tf.join(F.broadcast(asked), "term", "left_semi").select("path").distinct()
+    stats = term_statistics(tf)
+    weight = F.log((F.lit(n_docs) + 1.0) / (F.col("df") + 1.0))
+    norm = asked.join(stats, "term").agg(F.sqrt(F.sum((F.col("asked") * weight) ** 2))).first()[0]
+    rows = tf.join(shared, "path", "left_semi").join(stats, "term").join(F.broadcast(asked), "term", "left")
+    lengths = rows.groupBy("path").agg(F.sum(F.col("tf") * F.col("asked") * weight ** 2).alias("dot"), F.sqrt(F.sum((F.col("tf") * weight) ** 2)).alias("length"))
+    near = lengths.select("path", F.try_divide("dot", F.col("length") * F.lit(norm)).alias("similarity")).where("similarity > 0")
+    best = near.orderBy(F.round("similarity", 9).desc(), "path").limit(k)
+    order = Window.orderBy(F.round("similarity", 9).desc(), "path")  # at most k rows
+    return best.select(F.row_number().over(order).alias("rank"), "path", "similarity")
+
+
 # --- key phrases (RAKE: Rose, Engel, Cramer and Cowley, 2010) ---------------------
 
 PHRASE_WORD = r"[\p{L}\p{M}'’]+"

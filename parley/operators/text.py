@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.ml.feature import HashingTF, RegexTokenizer, Tokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,6 +114,11 @@ def stop_word_filter(tokens: Column, stop_words: Iterable[str]) -> Column:
     return F.filter(tokens, lambda t: ~F.array_contains(stops, F.lower(t)))
 
 
+def stop_words(language: str) -> list[str]:
+    """Spark's stop words of a language, such as ``english`` or ``german``; ``ukrainian`` ones are this library's own."""
+    return list(STOP_WORDS_UK) if language == "ukrainian" else StopWordsRemover.loadDefaultStopWords(language)
+
+
 def remove_stop_words(docs: DataFrame, extra: Iterable[str] = (),
                       stop_words: Iterable[str] = STOP_WORDS_UK) -> DataFrame:
     """``(path, tokens)``: word tokens without stop words (not a set difference)."""

@@ -7,13 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parley.functions import parse_day
+from parley.functions import parse_day, word_tokens
 from parley.operators import keywords as K
 from parley.operators import text as X
+from parley.operators import topics as TP
 from parley.operators.partitioning import spread
 from parley.plans.messages import DEFAULT_SENDER, chat_messages
 from parley.session import materialize, run_dir
-from parley.sources import read_input, read_json_lines, write_json
+from parley.sources import read_input, read_json_lines, write_json, write_table
 
 
 def lemma_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,6 +105,32 @@ def key_phrases(spark: SparkSession, tables_dir: str, sender_id: str = DEFAULT_S
     return K.key_phrases(sender_documents(spark, tables_dir, sender_id), k)
 
 
+def keyword_report(spark: SparkSession, tables_dir: str, sender_id: str = DEFAULT_SENDER, out: str | None = None) -> DataFrame:
+    """One sender's messages with cleaned tokens, keywords and key phrases, stored as JSON lines and read back."""
+    out = out or run_dir(spark, "keyword_report")
+    keywords = extract_keywords(spark, tables_dir, sender_id)
+    report = keywords.join(key_phrases(spark, tables_dir, sender_id), "path").select(
+        "path", F.lit(sender_id).alias("user_id"), "message_date", "tokens", F.col("keywords").alias("keywords_tf_idf"), F.col("phrases").alias("key_phrases"))
+    write_json(report, out)
+    return read_json_lines(spark, out, report.schema)
+
+
+def search_by_text(spark: SparkSession, tables_dir: str, query_text: str = "Графік на понеділок: 9:00 - робота", k: int = 3,
+                   columns: tuple[str, ...] = ("message_text",)) -> DataFrame:
+    """The messages most like a text, with the chosen columns of the message table."""
+    found = K.similar_documents(message_documents(spark, tables_dir), lemma_forms(spark, tables_dir), query_text, k)
+    wanted = chat_messages(spark, tables_dir).select("path", *[c for c in columns if c != "path"])
+    return wanted.join(F.broadcast(found), "path").select("rank", "path", "similarity", *[c for c in columns if c != "path"])
+
+
+def discover_topics(spark: SparkSession, tables_dir: str, topics: int = 5, terms: int = 10, out: str | None = None) -> DataFrame:
+    """The typical terms of the archive's main topics; every message's topic is written to ``out``."""
+    tokens = materialize(clean_tokens(spark, tables_dir))
+    model = TP.train_topics(tokens, topics)
+    write_table(TP.with_topic(tokens, model).select("path", "topic"), out or run_dir(spark, "message_topics"))
+    return TP.topic_terms(model, terms)
+
+
 def keyword_search(spark: SparkSession, tables_dir: str,
                    terms: Iterable[str] = ("графік", "зустріч", "школа"), k: int = 10) -> DataFrame:
     return K.keyword_search(message_documents(spark, tables_dir), lemma_forms(spark, tables_dir),
@@ -208,3 +235,15 @@ def messages_with_token(spark: SparkSession, tables_dir: str, token: str = "red"
     tokens = X.tokenize_whitespace(lines, "Description")
     return (tokens.filter(F.array_contains("tokens", token))
             .select("InvoiceNo", "StockCode", "Description"))
+
+
+def description_tf_idf(spark: SparkSession, tables_dir: str, language: str = "english") -> DataFrame:
+    """``description, term, tf, df, score``: what tells each product description from the others.
+
+    Every distinct description is one document; its terms are its lower-cased words
+    without the language's stop words.
+    """
+    lines = invoice_lines(spark, tables_dir).where(F.col("Description").isNotNull()).select("Description").distinct()
+    words = X.stop_word_filter(word_tokens(F.lower("Description")), X.stop_words(language))
+    tf = materialize(K.term_frequencies(lines.select(F.col("Description").alias("path"), F.explode(words).alias("term"))))
+    return K.tf_idf(K.with_term_statistics(tf), lines.count()).select(F.col("path").alias("description"), "term", "tf", "df", "score")
