@@ -26,7 +26,7 @@ from parley.session import qualified, run_dir
 #: Stand for a text's end and for what comes before its first word.
 END, START = np.uint64(3), np.uint64(5)
 #: A task adds up about so many n-grams before it hands them on.
-HELD_NGRAMS = 1 << 21
+HELD_NGRAMS = 5_000_000
 ROWS = "name string, width int, part int, keys binary, counts binary"
 
 
