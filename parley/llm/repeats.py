@@ -5,7 +5,8 @@ is smallest there. Equal stretches hold the same anchor at the same place, so on
 anchors that two texts share can lie in a repeat. The work has three steps:
 
 1. Anchors are grouped by hash; those of a single text drop out.
-2. What surrounds the others (every stretch around the anchor) is dealt twice, by the
+2. What surrounds the others (every stretch around the anchor) is dealt by the anchor.
+   Surroundings of a common anchor are dealt twice, by the
    anchor with the bytes before it and by the anchor with those after it: each stretch
    holds one of the two whole, and texts that share little more than the anchor part.
    Each group range gets an enhanced suffix array; a large group is first parted by more bytes. A scan with a stack over its
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parley.llm.blocks import Block, Hasher, blocks, mix, small_batches
+from parley.llm.blocks import Block, Hasher, add_up, blocks, mix, small_batches
 
 MIN_BYTES = 50
 GRAM = 24
@@ -36,7 +37,11 @@ GATHERED = 700_000
 PACKED = "part int, kind int, a binary, b binary, c binary, d binary"
 #: Surroundings in one suffix array.
 ARRAY_ROWS = 8_000
-ANCHOR, FOUND, BEFORE, AFTER = 0, 1, 2, 3
+#: Anchors are counted in so many groups. Those of a group that occurs more often than
+#: ``COMMON`` are dealt twice; in collections so large that every group does, all are.
+ANCHOR_GROUPS = 1 << 18
+COMMON = 20_000
+ANCHOR, FOUND, BEFORE, AFTER, AROUND = 0, 1, 2, 3, 4
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -48,6 +53,11 @@ def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
     return out if span == width else pick(out[: len(out) - (width - span)], out[width - span :])
 
 
+def anchor_keys(hasher: Hasher, prefix: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The hash of the anchor at each position."""
+    return mix((prefix[at + GRAM] - prefix[at]) * hasher.down[at])
+
+
 def find_anchors(block: Block, hasher: Hasher, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the anchors of all stretches of ``min_bytes`` bytes of a block's texts."""
     n, width = len(block.data), min_bytes - GRAM + 1
@@ -56,14 +66,15 @@ def find_anchors(block: Block, hasher: Hasher, min_bytes: int) -> tuple[np.ndarr
     prefix = hasher.prefix(block.data)
     grams = (prefix[GRAM:] - prefix[:-GRAM]) * hasher.down[: n - GRAM + 1]
     order = ((grams ^ (grams >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)).astype(np.uint32)
+    np.maximum(order, 1, out=order)  # 0 marks positions where no stretch starts
     least = _slide(order, width, np.minimum)
     for a, b in zip(block.starts.tolist(), block.ends.tolist()):
         least[max(a, b - min_bytes + 1) : b + 1] = 0  # no stretch starts here
     least[: int(block.starts[0])] = 0
     edge = np.zeros(width - 1, np.uint32)
     top = _slide(np.concatenate([edge, least, edge]), width, np.maximum)
-    at = np.flatnonzero((order == top) & (order > 0))
-    return at, mix(grams[at])
+    at = np.flatnonzero(order == top)
+    return at, anchor_keys(hasher, prefix, at)
 
 
 def _press(values: np.ndarray) -> bytes:
@@ -120,6 +131,18 @@ def _shared(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return order, np.repeat(many, np.diff(np.append(first, len(keys))))
 
 
+def common_anchors(texts: DataFrame, min_bytes: int) -> np.ndarray:
+    """Which groups of anchors occur more often than ``COMMON``."""
+    def count(batches):
+        hasher, total = Hasher(), np.zeros(ANCHOR_GROUPS, np.int64)
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                total += np.bincount((find_anchors(block, hasher, min_bytes)[1] % np.uint64(ANCHOR_GROUPS)).astype(np.int64), minlength=ANCHOR_GROUPS)
+        return total
+
+    return add_up(texts.select("text"), count) > COMMON
+
+
 def shared_anchors(texts: DataFrame, parts: int, min_bytes: int) -> DataFrame:
     """``row_key, anchors``: the places of anchors that also stand in another row, as 32-bit integers."""
     deal_rows = lambda rows, at: _deal(FOUND, (rows.view(np.uint64) % np.uint64(parts)).astype(np.int32), rows, at)
@@ -300,7 +323,8 @@ def repeated_spans(texts: DataFrame, anchors: DataFrame, parts: int, min_bytes:
     reach = min_bytes - GRAM
     size = reach + min_bytes
     # the offsets at which stretches start that hold the bytes before the anchor, and those after it
-    sides = {BEFORE: (0, reach // 2 + 1), AFTER: (reach // 2 + 1, reach + 1)}
+    sides = {BEFORE: (0, reach // 2 + 1), AFTER: (reach // 2 + 1, reach + 1), AROUND: (0, reach + 1)}
+    common = texts.sparkSession.sparkContext.broadcast(common_anchors(texts, min_bytes))
     deal_rows = lambda rows, low, high: _deal(FOUND, (rows.view(np.uint64) % np.uint64(parts)).astype(np.int32), rows, np.stack([low, high], 1).astype("<i4"))
 
     def merge(around, row, ids, where):
@@ -315,12 +339,15 @@ def repeated_spans(texts: DataFrame, anchors: DataFrame, parts: int, min_bytes:
         return order[ids[order] == smallest], (row[whole], at[whole] + left[whole], at[whole] + right[whole])
 
     def surround(batches):
+        hasher = Hasher()
         for batch in batches:
             for block in blocks(batch.column("text")):
                 rows = slice(block.first_row, block.first_row + block.n)
                 anchors = [np.frombuffer(x, "<i4") for x in batch.column("anchors")[rows].to_pylist()]
                 owner = np.repeat(np.arange(block.n), [len(x) for x in anchors])
-                at = block.starts[owner] + np.concatenate(anchors) - reach
+                at = block.starts[owner] + np.concatenate(anchors)
+                often = common.value[anchor_keys(hasher, hasher.prefix(block.data), at) % np.uint64(ANCHOR_GROUPS)]
+                at -= reach
                 left = np.maximum(block.starts[owner] - at, 0)
                 right = np.minimum(block.ends[owner] - at, size)
                 data = np.pad(block.data, (size, size))
@@ -332,17 +359,17 @@ def repeated_spans(texts: DataFrame, anchors: DataFrame, parts: int, min_bytes:
                 names, ids = names[owner], ids[owner]
                 keep, spans = merge(around, names, ids, where)
                 yield deal_rows(*spans)
-                around, names, ids, where = around[keep], names[keep], ids[keep], where[keep]
+                around, names, ids, where, often = around[keep], names[keep], ids[keep], where[keep], often[keep]
                 for side, (a, b) in sides.items():
                     width = b - 1 + min_bytes - a
                     at, left, right = where[:, 0] + a, np.clip(where[:, 1] - a, 0, width), np.clip(where[:, 2] - a, 0, width)
-                    some = right - left >= min_bytes
+                    some = (right - left >= min_bytes) & (often != (side == AROUND))
                     key = _row_hashes(around[some, b - 1 : a + min_bytes])
                     yield _deal(side, (key % np.uint64(parts)).astype(np.int32), around[some, a : a + width], names[some], ids[some], np.stack([at, left, right], 1)[some].astype("<i4"))
 
     def compare(batches):
         kinds = ["u1", "<i8", "<i8", "<i4"]
-        got = _gather(batches, {BEFORE: kinds, AFTER: kinds, FOUND: ["<i8", "<i4"]})
+        got = _gather(batches, {**dict.fromkeys(sides, kinds), FOUND: ["<i8", "<i4"]})
         rows, spans = got[FOUND][0], got[FOUND][1].reshape(-1, 2)
         yield deal_rows(rows, spans[:, 0], spans[:, 1])
         for side, (a, b) in sides.items():

@@ -114,7 +114,9 @@ def test_contamination_equals_plain_search(spark, docs, rows):
     assert contamination.find_items(docs, table.limit(0)).where("n_hit > 0").count() == 0
 
 
-def test_repeated_passages_equal_plain_search(docs, rows):
+@pytest.mark.parametrize("common", [0, 2, 20_000])  # all anchors are dealt twice, some are, none is
+def test_repeated_passages_equal_plain_search(docs, rows, common, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON", common)
     first = {}
     for i, t in rows:
         b = (t or "").encode()
