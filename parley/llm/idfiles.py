@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from parley.llm.blocks import blocks, texts_of
 from parley.llm.encoding import encoder_of, share_tokenizer
+from parley.session import qualified
 
 MAGIC = b"TOKENS\x00\x01"
 #: A file closes once it has so many ids; only a longer text makes it larger.
@@ -101,9 +102,10 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, en
     text. Null and empty texts have only that. Rows with equal ids are all
     written, ordered by a hash of the text; rows without an id come first.
     Returns one row for each file: ``file, n_texts, start``, the last being the
-    number of ids in all files before it. An empty table writes no file.
+    number of ids in all files before it. An empty table gives one file without texts.
     """
     spark = documents.sparkSession
+    folder = qualified(spark, folder)
     shared, last = share_tokenizer(spark, tokenizer_path), [] if end_id is None else [end_id]
     order = ["doc_id", F.xxhash64("text")]
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -133,7 +135,12 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, en
         if held:
             yield close()
 
-    files = spark.createDataFrame(ordered.mapInArrow(write, "file string, n_texts long, n_ids long").collect(), "file string, n_texts long, n_ids long")
+    written = ordered.mapInArrow(write, "file string, n_texts long, n_ids long").collect()
+    if not written:
+        none = np.empty(0, np.int64)
+        put_file(folder, name := "ids-000000-000000.bin", pack_file(none, none, none.astype("<u4")))
+        written = [(name, 0, 0)]
+    files = spark.createDataFrame(written, "file string, n_texts long, n_ids long")
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     return files.select("file", "n_texts", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"))
 
@@ -144,8 +151,8 @@ def read_token_files(spark: SparkSession, folder: str, files: DataFrame) -> Data
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
                 text_ids, boundaries, ids = open_file(content.as_py())
-                ends = boundaries.all()
-                starts = np.append(0, ends[:-1])
+                ends = np.fromiter(map(boundaries.select, range(boundaries.n)), np.int64, boundaries.n)
+                starts = np.append(0, ends)[:-1]
                 wide = memoryview(ids.astype("<u4")).cast("B")
                 yield pa.RecordBatch.from_pydict({
                     "file": [path.rpartition("/")[2]] * len(ends), "doc_id": pa.array(text_ids, mask=text_ids == NO_ID), "start_in_file": starts,

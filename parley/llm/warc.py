@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,18 +54,25 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     (rows.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", PAGES_PER_ARCHIVE).text(folder))
 
 
-def read_records(content: bytes):
-    """Offset, header fields and block of each record of an uncompressed archive."""
+def read_records(archive: BinaryIO):
+    """Offset, header fields and block of each record of an uncompressed archive, read one at a time."""
     at = 0
-    while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        lines = content[at:end].decode().split("\r\n")
-        if not lines[0].startswith("WARC/"):
+    while line := archive.readline():
+        if not line.startswith(b"WARC/"):
             raise ValueError(f"no WARC record at byte {at}")
-        fields = dict(line.split(": ", 1) if ": " in line else (line.rstrip(":"), "") for line in lines[1:])
-        size = int(fields["Content-Length"])
-        yield at, fields, content[end + 4 : end + 4 + size]
-        at = end + 4 + size + 4
+        size, fields = len(line), {}
+        while (line := archive.readline()) != b"\r\n":
+            if not line:
+                raise ValueError(f"the record at byte {at} is cut off")
+            size += len(line)
+            name, _, value = line.decode().rstrip("\r\n").partition(":")
+            fields[name] = value.strip()
+        length = int(fields["Content-Length"])
+        block = archive.read(length + 4)
+        if len(block) < length + 4:
+            raise ValueError(f"the record at byte {at} is cut off")
+        yield at, fields, block[:length]
+        at += size + 2 + length + 4
 
 
 class LoserTree:
@@ -114,13 +122,14 @@ def capture_index(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path, packed in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
                 found = []
-                for offset, fields, block in read_records(gzip.decompress(packed.as_py())):
+                for offset, fields, block in read_records(gzip.open(pa.BufferReader(packed.as_buffer()))):
                     head, _, payload = block.partition(b"\r\n\r\n")
                     revisit = fields["WARC-Type"] == "revisit"
                     size = int(head.rpartition(b"Content-Length: ")[2]) if revisit else len(payload)
                     digest = fields["WARC-Payload-Digest"].removeprefix("sha256:") if revisit else hashlib.sha256(payload).hexdigest()
                     found.append((fields["WARC-Target-URI"], fields["WARC-Date"], page(fields["WARC-Record-ID"]), size, digest, fields["WARC-Type"], page(fields.get("WARC-Refers-To")), path.rpartition("/")[2], offset))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), _types(), strict=True)], names)
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), _types(), strict=True)], names)
 
     def _types():
         return [pa.int64() if c.endswith("long") else pa.string() for c in CAPTURE.split(", ")]

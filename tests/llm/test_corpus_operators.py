@@ -216,24 +216,31 @@ def test_license_phrases_and_templates(docs, rows):
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
 
 
-def test_toxicity_learns_a_word_and_stays_exact(spark, docs):
-    # "grobian" stands for an insult; the texts are made up.
-    texts = [(i, f"{prose(i, 40)} {'grobian grobian' if i % 4 == 0 else ''} {prose(-i - 1, 40)}") for i in range(400)]
-    table = spark.createDataFrame(texts, "doc_id long, text string")
-    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(250)], "doc_id long, label int")
-    scores = {r["doc_id"]: r["score"] for r in toxicity.score_texts(table, labels).collect()}
-    assert all((scores[i] >= 0.7) == (i % 4 == 0) for i in range(250, 400))
+@pytest.mark.parametrize("common", [0, 20, 90])
+def test_nearest_examples_are_exact(common):
     r = np.random.default_rng(0)
     counts = r.integers(1, 5, (500, 90)) * (r.random((500, 90)) < 0.2)
-    owner, stems = np.nonzero(counts)
-    index = toxicity.BlockMaxIndex(owner, stems.astype(np.uint64), counts[owner, stems], r.integers(0, 2, 500))
+    owner, words = np.nonzero(counts)
+    index = toxicity.BlockMaxIndex(owner, words.astype(np.uint64), counts[owner, words], r.integers(0, 2, 500), common)
     examples = np.sqrt(counts) * index.rarity[:-1]
     examples /= np.sqrt((examples**2).sum(axis=1, keepdims=True))
-    for i in range(40):
-        used = np.flatnonzero(counts[i])
-        near, cosines = index.nearest(used.astype(np.uint64), counts[i, used], 7)
+    asked, used = np.nonzero(counts[:40])
+    for i, (near, cosines) in enumerate(index.nearest(40, asked, used.astype(np.uint64), counts[asked, used], 7)):
         assert cosines == pytest.approx(np.sort(examples @ examples[i])[::-1][:7], abs=1e-5)
         assert cosines == pytest.approx(examples[near] @ examples[i], abs=1e-5)
+
+
+def test_toxicity_learns_a_word(spark, docs):
+    # "grobian" stands for an insult; the texts are made up.
+    texts = [(i, f"{prose(i, 40)} {'grobian grobian' if i % 4 == 0 else ''} {prose(-i - 1, 40)}") for i in range(400)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(250)], "doc_id long, label int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_texts(table, labels).collect()}
+    assert all((scores[i] >= 0.7) == (i % 4 == 0) for i in range(250, 400))
+    # a labelled text and its unlabelled copy get one score, and a text doesn't vouch for itself
+    copied = table.unionByName(table.where("doc_id < 40").selectExpr("doc_id + 1000 AS doc_id", "text"))
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_texts(copied, labels).collect()}
+    assert all(scores[i] == scores[i + 1000] for i in range(40))
     assert {r["score"] for r in toxicity.score_texts(docs, labels.limit(0)).collect()} == {0.0}
 
 
