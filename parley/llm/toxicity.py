@@ -61,23 +61,27 @@ class BlockMaxIndex:
 
     def __init__(self, owner: np.ndarray, words: np.ndarray, counts: np.ndarray, labels: np.ndarray, common: int = COMMON):
         self.n = n = len(labels)
-        self.words, term, with_word = np.unique(words, return_inverse=True, return_counts=True)
+        # numbers are 32 bits wide wherever they can be, as the driver builds the index
+        self.words, with_word = np.unique(words, return_counts=True)
+        term = np.concatenate([np.searchsorted(self.words, part).astype(np.int32) for part in np.array_split(words, 32)])
         # the last is that of words in no example
         self.rarity = (1 + np.log((n + 1) / (np.append(with_word, 0) + 1))) * np.append(ties(term, with_word, labels[owner], labels), 1)
-        weights = np.sqrt(counts) * self.rarity[term]
-        weights /= np.sqrt(np.bincount(owner, weights**2, n))[owner]
+        weights = np.sqrt(counts, dtype=np.float32) * self.rarity.astype(np.float32)[term]
+        weights /= np.sqrt(np.bincount(owner, weights**2, n)).astype(np.float32)[owner]
         # examples that lean on the same word lie together, which keeps the bounds tight
         heaviest = np.zeros(n, np.int64)
-        by_weight = np.argsort(weights, kind="stable")
+        by_weight = np.argsort(weights, kind="stable").astype(np.int32)
         heaviest[owner[by_weight]] = term[by_weight]
+        del by_weight
         self.order = np.argsort(heaviest, kind="stable")
-        place = np.empty(n, np.int64)
+        place = np.empty(n, np.int32)
         place[self.order] = np.arange(n)
         place = place[owner]
 
         at = np.lexsort((term, place))
-        self.terms_of, self.weights_of = term[at].astype(np.int32), weights[at].astype(np.float32)
-        self.first_of = np.searchsorted(place[at], np.arange(n + 1))
+        self.terms_of, self.weights_of = term[at], weights[at]
+        self.first_of = np.append(0, np.cumsum(np.bincount(place, minlength=n)))
+        del at
 
         self.column = np.full(len(self.words), -1, np.int32)
         frequent = np.argsort(-with_word, kind="stable")[:common]
@@ -88,8 +92,9 @@ class BlockMaxIndex:
 
         at = np.lexsort((place, term))
         at = at[column[at] < 0]
-        term, self.places, self.weights = term[at], place[at].astype(np.int32), weights[at].astype(np.float32)
-        cell = term * (n // BLOCK + 1) + self.places // BLOCK
+        term, self.places, self.weights = term[at], place[at], weights[at]
+        del at, column, place, weights
+        cell = term.astype(np.int64) * (n // BLOCK + 1) + self.places // BLOCK
         first = np.flatnonzero(np.append(True, cell[1:] != cell[:-1])) if len(cell) else cell
         self.cells = np.append(first, len(cell)).astype(np.int32)
         self.cell_block = self.places[first] // BLOCK
@@ -184,10 +189,13 @@ def score_texts(documents: DataFrame, labelled_ids: DataFrame, id_col: str = "do
     rows = (labelled.mapInArrow(represent, "digest long, doc_id long, label int, words binary, counts binary")
             .groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"), F.first("words").alias("words"), F.first("counts").alias("counts"))
             .orderBy("digest").limit(examples).collect())
-    owner = np.repeat(np.arange(len(rows)), [len(r["counts"]) // 4 for r in rows])
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r["counts"]) // 4 for r in rows])
     labels = np.array([r["label"] for r in rows], np.int64)
-    index = BlockMaxIndex(owner, np.frombuffer(b"".join(r["words"] for r in rows), np.uint64), np.frombuffer(b"".join(r["counts"] for r in rows), "<i4"), labels)
-    shared = spark.sparkContext.broadcast((np.array([r["digest"] for r in rows], np.int64), np.array([r["doc_id"] for r in rows], np.int64), labels, index))
+    digests, names = (np.array([r[c] for r in rows], np.int64) for c in ("digest", "doc_id"))
+    words, counts = np.frombuffer(b"".join(r["words"] for r in rows), np.uint64), np.frombuffer(b"".join(r["counts"] for r in rows), "<i4")
+    del rows
+    shared = spark.sparkContext.broadcast((digests, names, labels, BlockMaxIndex(owner, words, counts, labels)))
+    del owner, words, counts
     kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("label", pa.int32()), ("cosine", pa.float64())]))
 
     def vote(batches):
@@ -206,7 +214,7 @@ def score_texts(documents: DataFrame, labelled_ids: DataFrame, id_col: str = "do
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(block.first_row, block.n), pa.array(votes, pa.float64()), pa.array(evidence, kind)], ["doc_id", "votes", "evidence"])
 
     voted = "doc_id long, votes double, evidence array<struct<doc_id:long,label:int,cosine:double>>"
-    known = labelled.select("doc_id", "text", "digest").mapInArrow(vote, voted).join(F.broadcast(ids), "doc_id").select("votes", "label").limit(examples).collect() if len(rows) else []
+    known = labelled.select("doc_id", "text", "digest").mapInArrow(vote, voted).join(F.broadcast(ids), "doc_id").select("votes", "label").limit(examples).collect() if len(labels) else []
     slope, offset = fit_curve(np.array([r["votes"] for r in known]), np.array([r["label"] for r in known], np.int64))
     score = 1 / (1 + F.exp(-(slope * F.col("votes") + offset))) if known else F.lit(0.0)
     return texts.select("doc_id", "text", "digest").mapInArrow(vote, voted).select("doc_id", score.alias("score"), "evidence")
