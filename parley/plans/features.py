@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.operators import features as FE
+from parley.operators import segments as SG
 from parley.sources import read_input
 
 INVOICE_TOTALS_STATEMENT = (
@@ -80,3 +81,8 @@ def invoice_totals_by_customer(spark: SparkSession, tables_dir: str) -> DataFram
 def sql_transform(spark: SparkSession, tables_dir: str,
                   statement: str = INVOICE_TOTALS_STATEMENT) -> DataFrame:
     return FE.sql_transform(read_input(spark, tables_dir, "invoice_lines"), statement)
+
+
+def customer_segments(spark: SparkSession, tables_dir: str, segments: int = 5) -> DataFrame:
+    """Retail customers grouped by how recently, how often and for how much they buy."""
+    return SG.customer_segments(read_input(spark, tables_dir, "invoice_lines"), segments)
