@@ -7,9 +7,9 @@ number of rows, so memory per task does not grow with the data.
 
 * Exact: vectors are hashed into blocks of about ``block_rows``; every pair
   of blocks is one group, so every pair of vectors is compared once.
-* Approximate: MLlib k-means clusters the unit vectors; each vector is
-  compared with the members of its ``probes`` nearest clusters. Large
-  clusters are split into chunks so a hot cluster becomes many tasks.
+* Approximate: MLlib k-means clusters the unit vectors, and near clusters form
+  blocks; each vector is compared with the blocks that hold its ``probes`` nearest
+  clusters. Large clusters are split into chunks so a hot cluster becomes many tasks.
 """
 
 from __future__ import annotations
@@ -30,6 +30,10 @@ from parley.session import materialize
 # Tasks run the NumPy kernels below on executors: ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Vectors in a block: about a sixteenth of all, within these bounds. Each vector is sent to
+#: as many tasks as there are blocks, so small blocks of many vectors would move more data.
+BLOCK_ROWS = 2_048, 16_384
+
 CANDIDATE_SCHEMA = "vec_id long, neighbor_id long, cosine double"
 
 
@@ -49,23 +53,49 @@ def _matrix(series: pd.Series) -> np.ndarray:
 
 def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     dots = a @ b.T
-    return dots / np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
+    dots /= np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
+    return dots
+
+
+#: Members whose greatest cosine is looked at before the single ones.
+STRIP = 64
+#: Cosines that a task holds at once.
+TILE_CELLS = 1 << 23
 
 
-def _best(ids_q: np.ndarray, ids_m: np.ndarray, sims: np.ndarray, k: int) -> pd.DataFrame:
-    """Top-``k`` members per query row (ties: smaller member id), self matches removed."""
-    sims = np.where(ids_q[:, None] == ids_m[None, :], -np.inf, sims)
-    take = min(k, sims.shape[1])
-    if take == 0:
+def _top(sims: np.ndarray, k: int) -> np.ndarray:
+    """Columns of the ``k`` greatest values of each row, greatest first (ties: first column).
+
+    The greatest values lie in the ``k`` strips of columns with the greatest maxima.
+    """
+    whole = sims.shape[1] // STRIP * STRIP
+    if whole <= k * STRIP:
+        return np.argsort(-sims, axis=1, kind="stable")[:, :k]
+    peaks = sims[:, :whole].reshape(len(sims), -1, STRIP).max(axis=2)
+    strips = np.sort(np.argsort(-peaks, axis=1, kind="stable")[:, :k], axis=1)
+    columns = (strips[:, :, None] * STRIP + np.arange(STRIP)).reshape(len(sims), -1)
+    columns = np.hstack([columns, np.broadcast_to(np.arange(whole, sims.shape[1]), (len(sims), sims.shape[1] - whole))])
+    order = np.argsort(-np.take_along_axis(sims, columns, axis=1), axis=1, kind="stable")[:, :k]
+    return np.take_along_axis(columns, order, axis=1)
+
+
+def _best(ids_q: np.ndarray, queries: np.ndarray, ids_m: np.ndarray, members: np.ndarray, k: int) -> pd.DataFrame:
+    """Top-``k`` members per query (ties: smaller member id), self matches removed."""
+    take = min(k, len(ids_m))
+    if take == 0 or len(ids_q) == 0:
         return pd.DataFrame({"vec_id": [], "neighbor_id": [], "cosine": []})
-    # Sort by (-cosine, member id): order members by id first, then a stable sort by cosine.
     by_id = np.argsort(ids_m, kind="stable")
-    s = sims[:, by_id]
-    order = np.argsort(-s, axis=1, kind="stable")[:, :take]
-    chosen = np.take_along_axis(s, order, axis=1)
-    neighbors = ids_m[by_id][order]
-    q = np.repeat(ids_q, take)
-    out = pd.DataFrame({"vec_id": q, "neighbor_id": neighbors.ravel(), "cosine": chosen.ravel()})
+    ids_m, members = ids_m[by_id], members[by_id]
+    first, last = np.searchsorted(ids_m, ids_q), np.searchsorted(ids_m, ids_q, side="right")
+    parts, step = [], max(1, TILE_CELLS // len(ids_m))
+    for at in range(0, len(ids_q), step):
+        sims = _cosines(queries[at:at + step], members)
+        for row in np.flatnonzero(last[at:at + step] > first[at:at + step]):
+            sims[row, first[at + row]:last[at + row]] = -np.inf
+        chosen = _top(sims, take)
+        parts.append(pd.DataFrame({"vec_id": np.repeat(ids_q[at:at + step], take), "neighbor_id": ids_m[chosen].ravel(),
+                                   "cosine": np.take_along_axis(sims, chosen, axis=1).ravel()}))
+    out = pd.concat(parts, ignore_index=True)
     return out[np.isfinite(out["cosine"].to_numpy())]
 
 
@@ -75,10 +105,11 @@ def _block_pair_kernel(k: int):
         a = pdf[pdf["_block"] == lo]
         b = pdf[pdf["_block"] == hi] if hi != lo else a
         ids_a, ids_b = a["vec_id"].to_numpy(), b["vec_id"].to_numpy()
-        sims = _cosines(_matrix(a["vec"]), _matrix(b["vec"]))
-        parts = [_best(ids_a, ids_b, sims, k)]
+        vecs_a = _matrix(a["vec"])
+        vecs_b = _matrix(b["vec"]) if hi != lo else vecs_a
+        parts = [_best(ids_a, vecs_a, ids_b, vecs_b, k)]
         if hi != lo:
-            parts.append(_best(ids_b, ids_a, sims.T, k))
+            parts.append(_best(ids_b, vecs_b, ids_a, vecs_a, k))
         return pd.concat(parts, ignore_index=True)
     return run
 
@@ -91,7 +122,7 @@ def _rank_candidates(candidates: DataFrame, k: int) -> DataFrame:
             .select("vec_id", "rank", "neighbor_id", "cosine"))
 
 
-def exact_neighbors(vectors: DataFrame, k: int = 3, block_rows: int = 2048) -> DataFrame:
+def exact_neighbors(vectors: DataFrame, k: int = 3, block_rows: int | None = None) -> DataFrame:
     """``(vec_id, rank, neighbor_id, cosine)``: the exact ``k`` most similar other vectors.
 
     Vectors of each length are hashed into ``B = ceil(n / block_rows)`` blocks;
@@ -101,10 +132,11 @@ def exact_neighbors(vectors: DataFrame, k: int = 3, block_rows: int = 2048) -> D
     return _rank_candidates(exact_candidates(vectors, k, block_rows), k)
 
 
-def exact_candidates(vectors: DataFrame, k: int = 3, block_rows: int = 2048) -> DataFrame:
+def exact_candidates(vectors: DataFrame, k: int = 3, block_rows: int | None = None) -> DataFrame:
     """Per block pair, the best ``k`` candidates of every vector (before the final ranking)."""
     counts = vectors.groupBy("dim").agg(F.count(F.lit(1)).alias("_n"))
-    blocks = counts.select("dim", F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows))
+    rows = F.lit(block_rows or BLOCK_ROWS[0])
+    blocks = counts.select("dim", F.greatest(F.lit(1), F.ceil(F.col("_n") / rows))
                            .cast("int").alias("_blocks"))
     tagged = (vectors.join(F.broadcast(blocks), "dim")
               .withColumn("_block", F.pmod(F.xxhash64("vec_id"), F.col("_blocks")).cast("int"))
@@ -122,13 +154,15 @@ def _probe_kernel(k: int):
         members = pdf[pdf["_role"] == "m"]
         if queries.empty or members.empty:
             return pd.DataFrame({"vec_id": [], "neighbor_id": [], "cosine": []})
-        sims = _cosines(_matrix(queries["vec"]), _matrix(members["vec"]))
-        return _best(queries["vec_id"].to_numpy(), members["vec_id"].to_numpy(), sims, k)
+        return _best(queries["vec_id"].to_numpy(), _matrix(queries["vec"]),
+                     members["vec_id"].to_numpy(), _matrix(members["vec"]), k)
     return run
 
 
 #: Vectors that k-means learns the clusters from, those with the lowest id hashes.
 FIT_ROWS = 200_000
+#: Vectors compared with all centres at once.
+PROBE_ROWS = 1_000
 
 
 def _unit(matrix: np.ndarray) -> np.ndarray:
@@ -147,21 +181,41 @@ def _home_assigner(centres: np.ndarray):
     return run
 
 
-def _probe_assigner(centres: np.ndarray, radii: np.ndarray, probes: int, reach: float):
-    """Per batch: the clusters to search for each vector.
+def _group_clusters(centres: np.ndarray, sizes: np.ndarray, rows: int) -> np.ndarray:
+    """A block number for each cluster: near clusters share one of at most ``rows`` vectors, larger ones stand alone."""
+    blocks, parts = np.zeros(len(centres), np.int32), [np.arange(len(centres))]
+    done = 0
+    while parts:
+        part = parts.pop()
+        if len(part) == 1 or sizes[part].sum() <= rows:
+            blocks[part] = done
+            done += 1
+            continue
+        middle = centres[part] - centres[part].mean(axis=0)
+        along = part[np.argsort(middle @ np.linalg.svd(middle, full_matrices=False)[2][0], kind="stable")]
+        parts += [along[:len(part) // 2], along[len(part) // 2:]]
+    return blocks
 
-    These are the ``probes`` nearest, and every cluster that may hold a vector
+
+def _probe_assigner(centres: np.ndarray, radii: np.ndarray, blocks: np.ndarray, probes: int, reach: float):
+    """Per batch: the blocks of clusters to search for each vector.
+
+    They hold the ``probes`` nearest clusters, and every cluster that may have a vector
     within the angle ``reach``: its centre is no farther than its radius and that.
     """
+    by_block = np.argsort(blocks, kind="stable")
+    starts = np.flatnonzero(np.diff(blocks[by_block], prepend=-1))
+
     def run(batches):
         for pdf in batches:
-            if len(pdf):
-                sims = _unit(_matrix(pdf["vec"])) @ centres.T
+            for at in range(0, len(pdf), PROBE_ROWS):
+                part = pdf.iloc[at:at + PROBE_ROWS]
+                sims = _unit(_matrix(part["vec"])) @ centres.T
                 chosen = np.arccos(np.clip(sims, -1, 1)) <= radii + reach + 1e-6
                 near = np.argsort(-sims, axis=1, kind="stable")[:, :probes]
-                chosen[np.arange(len(pdf))[:, None], near] = True
-                row, cluster = np.nonzero(chosen)
-                yield pd.DataFrame({"vec_id": pdf["vec_id"].to_numpy()[row], "vec": pdf["vec"].to_numpy()[row], "cluster": cluster.astype("int32")})
+                chosen[np.arange(len(part))[:, None], near] = True
+                searched = np.logical_or.reduceat(chosen[:, by_block], starts, axis=1)
+                yield part[["vec_id", "vec"]].assign(blocks=[np.flatnonzero(x).astype("int32") for x in searched])
     return run
 
 
@@ -171,8 +225,7 @@ def _sample_top_k(queries: np.ndarray, query_ids: np.ndarray, k: int):
         for pdf in batches:
             if pdf.empty:
                 continue
-            sims = _cosines(queries, _matrix(pdf["vec"]))
-            yield _best(query_ids, pdf["vec_id"].to_numpy(), sims, k)
+            yield _best(query_ids, queries, pdf["vec_id"].to_numpy(), _matrix(pdf["vec"]), k)
     return run
 
 
@@ -206,7 +259,7 @@ def choose_probes(part: DataFrame, homes: DataFrame, centres: np.ndarray, k: int
 
 
 def approximate_neighbors(vectors: DataFrame, k: int = 3, probes: int | None = None,
-                          clusters: int | None = None, chunk_rows: int = 2048,
+                          clusters: int | None = None, chunk_rows: int | None = None,
                           seed: int = 11, target_recall: float = 0.97,
                           sample_rows: int = 256, sure_cosine: float = 0.95) -> DataFrame:
     """``(vec_id, rank, neighbor_id, cosine)`` from a clustered (inverted-file) search.
@@ -219,10 +272,11 @@ def approximate_neighbors(vectors: DataFrame, k: int = 3, probes: int | None = N
     vector count; k-means learns them from at most ``FIT_ROWS`` vectors. Vectors of
     different lengths are searched separately.
     """
-    results = []
+    spark, results = vectors.sparkSession, []
     for (dim,) in vectors.select("dim").distinct().collect():
         part = vectors.filter(F.col("dim") == dim)
         n = part.count()
+        rows = chunk_rows or max(BLOCK_ROWS[0], min(BLOCK_ROWS[1], n // 16))
         fit = (part.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS)
                .withColumn("_u", array_to_vector(F.transform(
                    "vec", lambda x: x / F.sqrt(F.aggregate("vec", F.lit(0.0), lambda a, y: a + y * y))))))
@@ -232,30 +286,31 @@ def approximate_neighbors(vectors: DataFrame, k: int = 3, probes: int | None = N
         centres = _unit(np.vstack([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()]))
         members = materialize(part.select("vec_id", "vec").mapInPandas(
             _home_assigner(centres), "vec_id long, vec array<double>, cluster int, angle double"))
-        radii = np.full(len(centres), -np.inf)
-        for cluster, radius in members.groupBy("cluster").agg(F.max("angle")).collect():
-            radii[cluster] = radius
+        radii, sizes = np.full(len(centres), -np.inf), np.zeros(len(centres), np.int64)
+        for cluster, radius, size in members.groupBy("cluster").agg(F.max("angle"), F.count(F.lit(1))).collect():
+            radii[cluster], sizes[cluster] = radius, size
         p = probes or choose_probes(part, members, centres, k, target_recall, sample_rows, seed)
-        members = members.drop("angle")
-        queries = materialize(members.select("vec_id", "vec").mapInPandas(
-            _probe_assigner(centres, radii, p, math.acos(sure_cosine)), "vec_id long, vec array<double>, cluster int"))
-        sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("_m"))
-        qsizes = queries.groupBy("cluster").agg(F.count(F.lit(1)).alias("_q"))
-        chunks = (sizes.join(qsizes, "cluster", "full")
-                  .select("cluster",
-                          F.greatest(F.lit(1), F.ceil(F.coalesce("_m", F.lit(0)) / chunk_rows)).alias("_mc"),
-                          F.greatest(F.lit(1), F.ceil(F.coalesce("_q", F.lit(0)) / chunk_rows)).alias("_qc")))
+        blocks = _group_clusters(centres, sizes, rows)
+        # A block of one large cluster is cut into chunks of members; queries are cut into chunks alike.
+        chunks = spark.createDataFrame(
+            [(c, int(b), max(1, math.ceil(int(sizes[c]) / rows)) if (blocks == b).sum() == 1 else 1) for c, b in enumerate(blocks)],
+            "cluster int, block int, _mc int")
+        queries = (part.select("vec_id", "vec")
+                   .mapInPandas(_probe_assigner(centres, radii, blocks, p, math.acos(sure_cosine)),
+                                "vec_id long, vec array<double>, blocks array<int>")
+                   .select("vec_id", "vec", F.explode("blocks").alias("block")))
+        query_chunks = math.ceil(n / rows)
         m_rows = (members.join(F.broadcast(chunks), "cluster")
                   .withColumn("_mchunk", F.pmod(F.xxhash64("vec_id"), F.col("_mc")))
-                  .withColumn("_qchunk", F.explode(F.sequence(F.lit(0), F.col("_qc") - 1)))
+                  .withColumn("_qchunk", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_chunks - 1).cast("long"))))
                   .withColumn("_role", F.lit("m")))
-        q_rows = (queries.join(F.broadcast(chunks), "cluster")
-                  .withColumn("_qchunk", F.pmod(F.xxhash64("vec_id"), F.col("_qc")))
-                  .withColumn("_mchunk", F.explode(F.sequence(F.lit(0), F.col("_mc") - 1)))
+        q_rows = (queries.join(F.broadcast(chunks.select("block", "_mc").distinct()), "block")
+                  .withColumn("_qchunk", F.pmod(F.xxhash64("vec_id"), F.lit(query_chunks).cast("long")))
+                  .withColumn("_mchunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_mc").cast("long") - 1)))
                   .withColumn("_role", F.lit("q")))
-        cols = ["cluster", "_mchunk", "_qchunk", "_role", "vec_id", "vec"]
+        cols = ["block", "_mchunk", "_qchunk", "_role", "vec_id", "vec"]
         candidates = (m_rows.select(cols).unionByName(q_rows.select(cols))
-                      .groupBy("cluster", "_mchunk", "_qchunk")
+                      .groupBy("block", "_mchunk", "_qchunk")
                       .applyInPandas(_probe_kernel(k), CANDIDATE_SCHEMA))
         results.append(candidates)
     if not results:
