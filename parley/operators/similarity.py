@@ -132,12 +132,16 @@ def exact_neighbors(vectors: DataFrame, k: int = 3, block_rows: int | None = Non
     return _rank_candidates(exact_candidates(vectors, k, block_rows), k)
 
 
+def block_counts(vectors: DataFrame, block_rows: int | None = None) -> DataFrame:
+    """``(dim, _blocks)``: into how many blocks the vectors of each length are dealt."""
+    rows = F.lit(block_rows) if block_rows else F.greatest(F.lit(BLOCK_ROWS[0]), F.least(F.lit(BLOCK_ROWS[1]), F.col("_n") / 16))
+    return (vectors.groupBy("dim").agg(F.count(F.lit(1)).alias("_n"))
+            .select("dim", F.greatest(F.lit(1), F.ceil(F.col("_n") / rows)).cast("int").alias("_blocks")))
+
+
 def exact_candidates(vectors: DataFrame, k: int = 3, block_rows: int | None = None) -> DataFrame:
     """Per block pair, the best ``k`` candidates of every vector (before the final ranking)."""
-    counts = vectors.groupBy("dim").agg(F.count(F.lit(1)).alias("_n"))
-    rows = F.lit(block_rows or BLOCK_ROWS[0])
-    blocks = counts.select("dim", F.greatest(F.lit(1), F.ceil(F.col("_n") / rows))
-                           .cast("int").alias("_blocks"))
+    blocks = block_counts(vectors, block_rows)
     tagged = (vectors.join(F.broadcast(blocks), "dim")
               .withColumn("_block", F.pmod(F.xxhash64("vec_id"), F.col("_blocks")).cast("int"))
               .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))

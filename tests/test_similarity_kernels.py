@@ -22,3 +22,16 @@ def test_a_searched_vector_is_sent_once_with_its_blocks():
     got = pd.concat(S._probe_assigner(centres, np.full(300, -np.inf), blocks, 3, 0.3)([batch]))
     near = np.argsort(-(S._unit(vectors) @ centres.T), axis=1)[:, :3]
     assert [list(b) for b in got["blocks"]] == [sorted(set(blocks[row])) for row in near]
+
+
+def test_greatest_values_by_strips_equal_a_full_sort():
+    rng = np.random.default_rng(8)
+    for columns in (1, 64, 192, 700, 1_000):
+        values = rng.integers(0, 40, (50, columns)).astype(float)  # many ties
+        assert (S._top(values, 3) == np.argsort(-values, axis=1, kind="stable")[:, :3]).all()
+
+
+def test_blocks_grow_with_the_vectors(spark):
+    """Large sets have larger blocks, so a vector is sent to fewer tasks."""
+    vectors = S.usable_vectors(spark.range(70_000).selectExpr("id vec_id", "array(1D, double(id)) embedding"))
+    assert [tuple(r) for r in S.block_counts(vectors).collect()] == [(2, 16)]
