@@ -156,6 +156,8 @@ def _probe_kernel(k: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         queries = pdf[pdf["_role"] == "q"]
         members = pdf[pdf["_role"] == "m"]
+        # Copies of a row would take the places of other neighbours.
+        members = members[~members.assign(vec=[v.tobytes() for v in members["vec"]]).duplicated(["vec_id", "vec"])]
         if queries.empty or members.empty:
             return pd.DataFrame({"vec_id": [], "neighbor_id": [], "cosine": []})
         return _best(queries["vec_id"].to_numpy(), _matrix(queries["vec"]),

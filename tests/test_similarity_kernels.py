@@ -35,3 +35,10 @@ def test_blocks_grow_with_the_vectors(spark):
     """Large sets have larger blocks, so a vector is sent to fewer tasks."""
     vectors = S.usable_vectors(spark.range(70_000).selectExpr("id vec_id", "array(1D, double(id)) embedding"))
     assert [tuple(r) for r in S.block_counts(vectors).collect()] == [(2, 16)]
+
+
+def test_copies_of_a_row_leave_room_for_other_neighbours():
+    rows = [(i, np.array([1.0, i / 10])) for i in (0, 1, 1, 1, 2, 3, 4)]
+    group = pd.DataFrame([(role, *r) for role in "qm" for r in rows], columns=["_role", "vec_id", "vec"])
+    got = S._probe_kernel(3)(group)
+    assert sorted(set(got.loc[got["vec_id"] == 0, "neighbor_id"])) == [1, 2, 3]
