@@ -14,6 +14,9 @@ import math
 from functools import reduce
 from multiprocessing.pool import ThreadPool
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
@@ -265,6 +268,34 @@ def fit_encoder(texts: DataFrame, text_col: str = "message_text") -> PipelineMod
     return Pipeline(stages=stages).fit(texts)
 
 
+#: Term rows that :func:`_project` expands at a time, each to one number per dimension.
+TERMS_AT_ONCE = 50_000
+
+
+def _project(size: int):
+    """Sums each row's weights in every dimension, added or subtracted as the bits of their hashes say."""
+    def project(weights: pa.Array, hashes: pa.Array) -> pa.Array:
+        lengths = pc.list_value_length(weights).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(lengths)
+        w = weights.flatten().to_numpy()
+        bits = hashes.flatten().to_numpy().astype("<i8").reshape(len(w), (size + 63) // 64)
+        out = np.zeros((len(lengths), size), np.float32)
+        rows = np.flatnonzero(lengths)
+        at = 0
+        while at < len(rows):
+            first = ends[rows[at]] - lengths[rows[at]]
+            to = max(at + 1, int(np.searchsorted(ends[rows], first + TERMS_AT_ONCE, "right")))
+            part, last = rows[at:to], ends[rows[to - 1]]
+            up = np.unpackbits(bits[first:last].view(np.uint8), axis=1, count=size, bitorder="little").astype(bool)
+            signed = np.where(up, w[first:last, None], -w[first:last, None])
+            out[part] = np.add.reduceat(signed, ends[part] - lengths[part] - first, axis=0) + 0.0
+            at = to
+        return pa.ListArray.from_arrays(np.arange(0, out.size + 1, size, dtype=np.int32), out.ravel())
+
+    # Otherwise a filter on the result would make Spark work it out twice.
+    return F.arrow_udf(project, "array<float>").asNondeterministic()
+
+
 def embed(messages: DataFrame, encoder: PipelineModel, size: int = 64) -> DataFrame:
     """Adds ``embedding``, a float array of length ``size`` per row.
 
@@ -274,13 +305,23 @@ def embed(messages: DataFrame, encoder: PipelineModel, size: int = 64) -> DataFr
     """
     v = F.unwrap_udt("_vec")
     signs = lambda i: F.array(*[F.xxhash64(i, F.lit(part)) for part in range((size + 63) // 64)])
-    terms = F.zip_with(v["indices"], v["values"], lambda i, w: F.struct(w.alias("w"), signs(i).alias("h")))
-    out = encoder.transform(messages)
-    up = lambda t, d: F.get(t["h"], F.floor(d / 64).cast("int")).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), d % 64)) != 0
-    total = lambda ts, d: F.aggregate(ts, F.lit(0.0), lambda a, t: a + F.when(up(t, d), t["w"]).otherwise(-t["w"]))
-    project = lambda ts: F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda d: total(ts, d).cast("float"))
-    # As the argument of a function, the terms are hashed once and not again for each dimension.
-    return out.withColumn("embedding", F.get(F.transform(F.array(terms), project), F.lit(0))).drop("_words", "_tf", "_vec")
+    hashes = F.flatten(F.transform(v["indices"], signs))
+    return encoder.transform(messages).withColumn("embedding", _project(size)(v["values"], hashes)).drop("_words", "_tf", "_vec")
+
+
+def _cosine(query: list[float]):
+    """Each vector's cosine with ``query``; null where one of them is zero or their lengths differ."""
+    q = np.array(query, np.float64)
+
+    def cosine(vectors: pa.Array) -> pa.Array:
+        fits = pc.fill_null(pc.equal(pc.list_value_length(vectors), len(q)), False).to_numpy(zero_copy_only=False)
+        m = vectors.filter(pa.array(fits)).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, len(q))
+        size = np.sqrt((m * m).sum(axis=1)) * np.sqrt((q * q).sum())
+        out = np.full(len(fits), np.nan)
+        out[fits] = np.divide((m * q).sum(axis=1), size, out=np.full(len(m), np.nan), where=size > 0)
+        return pa.array(out, from_pandas=True)
+
+    return F.arrow_udf(cosine, "double").asNondeterministic()
 
 
 def nearest_texts(embedded: DataFrame, query: list[float], k: int = 3, key: str = "path") -> DataFrame:
@@ -288,8 +329,5 @@ def nearest_texts(embedded: DataFrame, query: list[float], k: int = 3, key: str
 
     Rows with a zero vector match nothing, and neither does a zero query.
     """
-    q = F.array(*[F.lit(float(x)) for x in query])
-    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda s, x: s + x)
-    cosine = lambda v: F.try_divide(dot(v, q), F.sqrt(dot(v, v)) * F.lit(math.sqrt(sum(x * x for x in query))))
-    return (embedded.withColumn("cosine", F.get(F.transform(F.array("embedding"), cosine), F.lit(0)))
+    return (embedded.withColumn("cosine", _cosine(query)("embedding"))
             .filter(F.col("cosine").isNotNull()).orderBy(F.round("cosine", 9).desc(), F.col(key).asc()).limit(k))
