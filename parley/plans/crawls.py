@@ -14,12 +14,14 @@ from parley.sources import read_table, write_table
 def route_message_files(raw: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Writes sound files to ``out/damaged=false`` and damaged ones, with their ``reasons``, to ``out/damaged=true``.
 
-    Both tables come from one pass over the input. Returns them as stored, all columns kept.
+    Each table is written by a pass of its own: a single pass into two folders would first sort all files in memory.
+    Returns them as stored, all columns kept.
     """
-    write_table(CR.with_faults(raw).withColumn("damaged", F.size("reasons") > 0), out, partition_by=["damaged"])
-    stored = read_table(raw.sparkSession, out)
-    # Folder values read back as text.
-    return stored.where("damaged = 'false'").drop("damaged", "reasons"), stored.where("damaged = 'true'").drop("damaged")
+    checked = CR.with_faults(raw)
+    write_table(checked.where(F.size("reasons") == 0), f"{out}/damaged=false")
+    write_table(checked.where(F.size("reasons") > 0), f"{out}/damaged=true")
+    spark = raw.sparkSession
+    return read_table(spark, f"{out}/damaged=false").drop("reasons"), read_table(spark, f"{out}/damaged=true")
 
 
 def quarantine_damaged_files(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
