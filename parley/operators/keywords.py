@@ -12,6 +12,7 @@ is combined on each partition before it is shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
@@ -24,10 +25,18 @@ from parley.session import materialize
 
 # Term statistics tables broadcast back to the term rows only below this size.
 MAX_BROADCAST_TERMS = 2_000_000
+DOCUMENTS_PER_PARTITION = 50_000
 
 
 def by_document(docs: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash-partitions documents by ``path`` so per-document stages need no further shuffle."""
+    """Hash-partitions documents by ``path`` so per-document stages need no further shuffle.
+
+    Without ``partitions``, there are more of them than Spark's default where one would
+    otherwise hold over ``DOCUMENTS_PER_PARTITION``, so a task's memory does not grow with the archive.
+    """
+    if partitions is None:
+        needed = math.ceil(docs.count() / DOCUMENTS_PER_PARTITION)
+        partitions = needed if needed > int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
     return docs.repartition(partitions, "path") if partitions else docs.repartition("path")
 
 
