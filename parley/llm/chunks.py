@@ -1,11 +1,10 @@
 """BPE encoding and decoding that reuses content-defined chunks.
 
 Texts are cut where a space follows a visible character and a rolling hash over
-the four bytes before it ends in ``bits`` zeros, so equal passages fall into equal
-chunks wherever they stand, and each distinct chunk is encoded once per worker. A
-join is exact if it parts words. Only a character that may itself be white space
-puts that in doubt; such joins are mended by encoding both sides as one chunk,
-and so on until every join that is left is exact.
+the bytes before it ends in ``bits`` zeros, so equal passages fall into equal
+chunks wherever they stand, and each distinct chunk is encoded once per worker.
+Every join is encoded again with the words around it and compared; where the ids
+differ, both chunks are encoded as one.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from parley.llm.blocks import blocks, texts_of
-from parley.llm.encoding import CHUNK_BITS, cut_chunks, encoder_of, share_tokenizer
+from parley.llm.encoding import CHUNK_BITS, encoder_of, share_tokenizer
 
 def encode_texts(documents: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
                  digests: bool = False, bits: int = CHUNK_BITS) -> DataFrame:
@@ -38,7 +37,7 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, id_col: str = "doc_i
         sha = lambda data: hashlib.sha256(data).hexdigest()
         for batch in batches:
             for block in blocks(batch.column("text")):
-                ids, ends = encoder.encode_spans(block, *cut_chunks(block, bits))
+                ids, ends = encoder.encode_spans(block, *encoder.cut_chunks(block, bits))
                 each = np.split(ids, ends[:-1])
                 columns = {"doc_id": batch.column("doc_id").slice(block.first_row, block.n), "n_tokens": pa.array([len(x) for x in each], pa.int64())}
                 each = [x.tolist() for x in each]

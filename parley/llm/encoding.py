@@ -1,8 +1,8 @@
 """A tokenizer with a memory: every distinct piece of text is encoded once per worker.
 
 The two tokenizer families used here first part a text into words and then
-encode each word by itself. A space after a visible character always parts words,
-so texts fall into pieces there. NumPy finds the pieces of a block and their
+encode each word by itself. So texts fall into pieces, at spaces that a rolling
+hash picks. NumPy finds the pieces of a block and their
 hashes; only pieces that the worker has not met reach Python. In those, Latin
 words are found with the patterns below and only new words reach the tokenizer's
 model. The whole tokenizer encodes pieces with other characters.
@@ -30,8 +30,10 @@ ENDED_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^\s{LETT
 #: Words and pieces that a worker remembers; beyond it, the memory starts afresh.
 REMEMBERED_WORDS, REMEMBERED_PIECES = 300_000, 1_500_000
 
-#: Every space after a visible character is a cut: short chunks recur most.
-CHUNK_BITS = 0
+#: One in eight spaces after a visible character is a cut.
+CHUNK_BITS = 3
+#: Bytes before a possible cut that decide about it.
+HASHED_BYTES = 8
 #: First two bytes of the three-byte characters among which there is white space.
 WIDE_SPACES = (0xE19A, 0xE280, 0xE281, 0xE380)
 
@@ -43,24 +45,21 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in visible else chr(256 + hidden.index(b)) for b in range(256)]
 
 
-def cut_chunks(block: Block, bits: int = CHUNK_BITS) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the chunks of a block; together they cover every text."""
+def cut_places(block: Block, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where a block's texts may be cut, and where words surely part.
+
+    Both are spaces after a visible character. Texts may be cut where a rolling hash of the
+    bytes before ends in ``bits`` zeros. Words surely part unless the character before
+    may itself be white space beyond ASCII.
+    """
     data = block.data
-    cuts = np.flatnonzero((data[1:] == 32) & SPACED_WORDS[data[:-1]]) + 1
-    if bits:
-        codes, h = byte_codes(), np.zeros(len(cuts), np.uint64)
-        for back in (4, 3, 2, 1):
-            h = h * np.uint64(0x9E3779B97F4A7C15) + codes[data[np.maximum(cuts - back, 0)]]
-        cuts = cuts[h >> np.uint64(64 - bits) == 0]
-    # joins in doubt: the character before may be white space beyond ASCII
-    before = data[cuts - 1].astype(np.int32), data[cuts - 2].astype(np.int32), data[np.maximum(cuts - 3, 0)].astype(np.int32)
+    places = np.flatnonzero((data[1:] == 32) & SPACED_WORDS[data[:-1]]) + 1
+    codes, h = byte_codes(), np.zeros(len(places), np.uint64)
+    for back in range(HASHED_BYTES, 0, -1):
+        h = h * np.uint64(0x9E3779B97F4A7C15) + codes[data[np.maximum(places - back, 0)]]
+    before = data[places - 1].astype(np.int32), data[places - 2].astype(np.int32), data[np.maximum(places - 3, 0)].astype(np.int32)
     doubtful = (before[1] == 0xC2) & np.isin(before[0], (0x85, 0xA0)) | np.isin(before[2] << 8 | before[1], WIDE_SPACES)
-    begins = np.zeros(len(data), bool)
-    begins[cuts[~doubtful]] = True
-    begins[block.starts[block.ends > block.starts]] = True
-    starts = np.flatnonzero(begins)
-    ends = np.minimum(np.append(starts[1:], len(data)), block.ends[block.owners(starts)])
-    return starts, ends
+    return places[h & np.uint64((1 << bits) - 1) == 0], places[~doubtful]
 
 
 class _Words(dict):
@@ -116,8 +115,8 @@ class Encoder:
         self.keys = np.insert(self.keys, at, keys)
         self.first, self.last = np.insert(self.first, at, starts), np.insert(self.last, at, ends)
 
-    def encode_spans(self, block: Block, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the given pieces of a block, one after another, and where the ids of each text end."""
+    def find(self, block: Block, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``pool`` the ids of the given pieces of a block begin, and how many they are; valid until the next call."""
         hashes = self.hasher.ranges(self.hasher.prefix(block.data), starts, ends)
         distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
         at = np.searchsorted(self.keys, distinct)
@@ -130,15 +129,51 @@ class Encoder:
             raw, chosen = block.raw, example[new]
             self.learn(distinct[new], [raw[a:b] for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())])
             at = np.searchsorted(self.keys, distinct)
-        first, size = self.first[at][which], (self.last - self.first)[at][which]
+        return self.first[at][which], (self.last - self.first)[at][which]
+
+    def ids_at(self, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """The ids of several pieces, one after another."""
         done = np.cumsum(size)
-        ids = self.pool[np.repeat(first - done + size, size) + np.arange(done[-1] if len(done) else 0)]
+        return self.pool[np.repeat(first - done + size, size) + np.arange(done[-1] if len(done) else 0)]
+
+    def encode_spans(self, block: Block, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the given pieces of a block, one after another, and where the ids of each text end."""
+        first, size = self.find(block, starts, ends)
         counts = np.bincount(block.owners(starts), weights=size, minlength=block.n).astype(np.int64)
-        return ids, np.cumsum(counts)
+        return self.ids_at(first, size), np.cumsum(counts)
+
+    def exact_joins(self, block: Block, cuts: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        """Which cuts leave the ids as they are: both sides encoded apart give the ids of both encoded as one."""
+        n = len(cuts)
+        first, size = self.find(block, np.concatenate([lows, lows, cuts]), np.concatenate([highs, cuts, highs]))
+        same = size[:n] == size[n : 2 * n] + size[2 * n :]
+        whole = np.flatnonzero(same)
+        halves = np.stack([whole + n, whole + 2 * n], axis=1).ravel()
+        differ = self.ids_at(first[whole], size[whole]) != self.ids_at(first[halves], size[halves])
+        same[np.repeat(whole, size[whole])[differ]] = False
+        return same
+
+    def cut_chunks(self, block: Block, bits: int = CHUNK_BITS) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the chunks of a block; together they cover every text, and their ids are its ids.
+
+        Each join is encoded again with its surroundings, up to the nearest places where words surely
+        part. If that gives other ids than its two sides, both chunks become one.
+        """
+        cuts, sure = cut_places(block, bits)
+        filled = block.ends > block.starts
+        begins, stops = block.starts[filled], block.ends[filled]
+        cuts = cuts[~np.isin(cuts, begins)]
+        edges = np.union1d(sure, np.concatenate([begins, stops]))
+        lows, highs = edges[np.searchsorted(edges, cuts) - 1], edges[np.searchsorted(edges, cuts, "right")]
+        # Of several cuts between the same two places, which none of them is, only the first is tried.
+        single = np.isin(cuts, edges) | np.append(True, lows[1:] != lows[:-1])[: len(cuts)]
+        cuts, lows, highs = cuts[single], lows[single], highs[single]
+        starts = np.union1d(begins, cuts[self.exact_joins(block, cuts, lows, highs)])
+        return starts, np.minimum(np.append(starts[1:], len(block.data)), block.ends[block.owners(starts)])
 
     def encode_block(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block, one after another, and where the ids of each end."""
-        return self.encode_spans(block, *(block.spans(SPACED_WORDS) if self.ended else cut_chunks(block)))
+        return self.encode_spans(block, *(block.spans(SPACED_WORDS) if self.ended else self.cut_chunks(block)))
 
     def token_bytes(self) -> list[bytes]:
         """The bytes that each id of a byte-level vocabulary stands for."""

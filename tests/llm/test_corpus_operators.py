@@ -7,6 +7,7 @@ import json
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from parley.llm import chunks, contamination, idfiles, licenses, near_duplicates, quality, repeats, toolcalls, toxicity, warc
 from parley.llm.blocks import LOWER_BYTES, Block, Hasher
 from parley.llm.components import connected_components
+from parley.llm.encoding import Encoder
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -76,6 +78,26 @@ def test_chunked_encoding_equals_the_tokenizer(docs, rows):
         assert got == sorted(want, key=lambda r: (r[0] is None, str(r)))
 
 
+def test_chunks_follow_the_text_and_joins_are_compared():
+    path, plain = tokenizer("byte_bpe_50k.json")
+    encoder = Encoder(Path(path).read_text(encoding="utf-8"))
+    passage = prose(11, 300)
+    odd = "\u00a0 \u00a0 x\u2003 \u2003  y\u00a0  z " * 40  # made up: white space beyond ASCII before spaces
+    texts = [passage, "Other words first. " + passage, odd, "", passage + odd + passage]
+    block = Block([t.encode() for t in texts])
+    for bits in (0, 1, 3):
+        starts, ends = encoder.cut_chunks(block, bits)
+        pieces = [block.raw[a:b].decode() for a, b in zip(starts, ends)]
+        assert "".join(pieces) == "".join(texts)
+        ids = [i for p in pieces for i in plain.encode(p, add_special_tokens=False).ids]
+        assert ids == [i for t in texts for i in plain.encode(t, add_special_tokens=False).ids]
+    # Chunks are longer than words by default, and those of a passage recur wherever it stands.
+    owners = block.owners(encoder.cut_chunks(block)[0])
+    pieces = [block.raw[a:b] for a, b in zip(*encoder.cut_chunks(block))]
+    first, second = ([p for p, o in zip(pieces, owners) if o == k] for k in (0, 1))
+    assert 10 < len(first) < 100 and first[1:] == second[-len(first) + 1 :]
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     path, plain = tokenizer("word_bpe_49k.json")
     files = idfiles.write_token_files(docs, path, f"file:{tmp_path}/ids", end_id=2, partitions=3, ids_per_file=500)
