@@ -35,7 +35,7 @@ from parley.session import materialize
 
 TOXIC = "toxic"
 NUM_FEATURES = 1 << 18
-TRAIN_ROWS_PER_PARTITION = 100_000
+TRAIN_ROWS_PER_PARTITION = 10_000
 #: Models that are trained side by side have fewer term buckets, as the optimizer keeps some 20 copies of each model's weights.
 FOLD_FEATURES = 1 << 15
 
@@ -84,11 +84,30 @@ def train_toxicity(pairs: DataFrame, reg: float = 0.01) -> PipelineModel:
     return Pipeline(stages=text_feature_stages() + [lr]).fit(data)
 
 
+def _positive_class(weights: np.ndarray, intercept: float):
+    """A logistic model's probability of class 1, from the terms of each row and their values."""
+    def probability(terms: pa.Array, values: pa.Array) -> pa.Array:
+        lengths = pc.list_value_length(terms).to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(len(lengths)), lengths)
+        margins = np.bincount(row, weights[terms.flatten().to_numpy()] * values.flatten().to_numpy(), len(lengths)) + intercept
+        with np.errstate(over="ignore"):
+            return pa.array(1 / (1 + np.exp(-margins)))
+
+    # Otherwise a filter on the result would make Spark work it out twice.
+    return F.arrow_udf(probability, "double").asNondeterministic()
+
+
 def score_toxicity(messages: DataFrame, model: PipelineModel) -> DataFrame:
-    """Adds ``toxicity``, the model's probability of the toxic class, in [0, 1]."""
-    scored = model.transform(messages)
-    return _drop_work_columns(
-        scored.withColumn("toxicity", vector_to_array("probability").getItem(1)))
+    """Adds ``toxicity``, the model's probability of the toxic class, in [0, 1].
+
+    MLlib keeps the weights as a sparse vector and walks through all of them for every
+    row. Here each term's weight is looked up, so a row costs as much as it has terms.
+    """
+    *features, classifier = model.stages
+    v = F.unwrap_udt("features")
+    scored = PipelineModel(features).transform(messages)
+    toxicity = _positive_class(classifier.coefficients.toArray(), classifier.intercept)
+    return _drop_work_columns(scored.withColumn("toxicity", toxicity(v["indices"], v["values"])))
 
 
 def filter_toxic(scored: DataFrame, threshold: float = 0.98) -> DataFrame:
