@@ -31,12 +31,13 @@ DOCUMENTS_PER_PARTITION = 50_000
 def by_document(docs: DataFrame, partitions: int | None = None) -> DataFrame:
     """Hash-partitions documents by ``path`` so per-document stages need no further shuffle.
 
-    Without ``partitions``, there are more of them than Spark's default where one would
-    otherwise hold over ``DOCUMENTS_PER_PARTITION``, so a task's memory does not grow with the archive.
+    Without ``partitions``, none holds many more than ``DOCUMENTS_PER_PARTITION``, so a task's
+    memory does not grow with the archive. Their number is fixed then, as Spark would otherwise
+    merge small partitions by their packed bytes, which say little about the terms in them.
     """
     if partitions is None:
         needed = math.ceil(docs.count() / DOCUMENTS_PER_PARTITION)
-        partitions = needed if needed > int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+        partitions = max(needed, docs.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None
     return docs.repartition(partitions, "path") if partitions else docs.repartition("path")
 
 

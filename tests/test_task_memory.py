@@ -22,3 +22,10 @@ def test_checked_files_are_written_without_sorting_them(spark, tmp_path, monkeyp
     assert split == [None, None] and sound.columns == raw.columns
     assert [r["path"] for r in sound.collect()] == ["2024-01-01"]
     assert [(r["path"], r["reasons"]) for r in damaged.collect()] == [("2024-13-01", ["bad_message_date"])]
+
+
+def test_partitions_of_documents_are_not_merged(spark, monkeypatch):
+    docs = spark.range(1000).selectExpr("cast(id as string) path", "'some text' text")
+    monkeypatch.setattr(K, "DOCUMENTS_PER_PARTITION", 200)
+    held = K.by_document(docs).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert len(held) >= 5 and max(held) < 250
