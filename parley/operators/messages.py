@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parley.functions import (
     crawl_timestamp, dialog_slug, file_name_of, flag, none_to_null, parse_day,
 )
+from parley.operators.keywords import by_document
 from parley.operators.ordering import rank_rows
 from parley.schemas import USER_FIELDS
 
@@ -119,9 +120,11 @@ def user_dimension(df: DataFrame) -> DataFrame:
 
     Latest means greatest parsed day (invalid days lowest), then crawl time,
     then path. ``max_by`` aggregates partially on each partition, so a sender
-    with a third of all messages does not overload one task. Rows without a
+    with a third of all messages does not overload one task. Spark sorts a partition's
+    records for that, so they are dealt to partitions of bounded size first. Rows without a
     sender id form one extra all-null row.
     """
+    df = by_document(df.select("path", "message_date", "crawling_date", "user"))
     latest = F.struct(parse_day("message_date"), F.col("crawling_date"), F.col("path"))
     picked = (df.groupBy(F.col("user.id").alias("_id"))
               .agg(F.max_by("user", latest).alias("_user")))

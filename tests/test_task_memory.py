@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from parley.operators import keywords as K
+from parley.operators import messages as M
 from parley.plans import crawls
 from parley.schemas import RAW_MESSAGE_SCHEMA
 
@@ -29,3 +30,14 @@ def test_partitions_of_documents_are_not_merged(spark, monkeypatch):
     monkeypatch.setattr(K, "DOCUMENTS_PER_PARTITION", 200)
     held = K.by_document(docs).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
     assert len(held) >= 5 and max(held) < 250
+
+
+def _dealt_by_path(df, capsys):
+    df.explain()
+    return "hashpartitioning(path" in capsys.readouterr().out
+
+
+def test_sender_records_are_sorted_in_partitions_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(K, "DOCUMENTS_PER_PARTITION", 1)
+    raw = spark.createDataFrame([("2024-01-02 00:00:00", "2024-01-01", "x", "chat", None, None, None, None)] * 3, RAW_MESSAGE_SCHEMA).selectExpr("message_date path", "*")
+    assert _dealt_by_path(M.user_dimension(raw), capsys)
