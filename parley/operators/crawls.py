@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.functions import crawl_timestamp, parse_day
+from parley.operators.keywords import by_document
 from parley.schemas import USER_FIELDS
 
 DAY = r"^\d{4}-\d{2}-\d{2}\z"
@@ -37,9 +38,11 @@ def latest_records(raw: DataFrame) -> DataFrame:
 
     ``seen`` orders messages by parsed day, crawl time and path, missing values first.
     Kept with the record, it lets a later crawl be merged without the earlier messages.
+    Spark sorts a partition's records here, so they are dealt to partitions of bounded size first.
     """
     seen = F.struct(parse_day("message_date").alias("day"), "crawling_date", "path")
-    return (raw.where(F.col("user.id").isNotNull()).groupBy(F.col("user.id").alias("id"))
+    known = by_document(raw.where(F.col("user.id").isNotNull()).select("path", "message_date", "crawling_date", "user"))
+    return (known.groupBy(F.col("user.id").alias("id"))
             .agg(F.max(seen).alias("seen"), F.max_by("user", seen).alias("user")))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from parley.operators import crawls as CR
 from parley.operators import keywords as K
 from parley.operators import messages as M
 from parley.plans import crawls
@@ -41,3 +42,10 @@ def test_sender_records_are_sorted_in_partitions_of_bounded_size(spark, monkeypa
     monkeypatch.setattr(K, "DOCUMENTS_PER_PARTITION", 1)
     raw = spark.createDataFrame([("2024-01-02 00:00:00", "2024-01-01", "x", "chat", None, None, None, None)] * 3, RAW_MESSAGE_SCHEMA).selectExpr("message_date path", "*")
     assert _dealt_by_path(M.user_dimension(raw), capsys)
+
+
+def test_crawled_senders_are_sorted_in_partitions_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(K, "DOCUMENTS_PER_PARTITION", 1)
+    sender = "named_struct(" + ", ".join(f"'{f.name}', '1'" for f in RAW_MESSAGE_SCHEMA["user"].dataType.fields) + ")"
+    raw = spark.range(3).selectExpr("cast(id as string) path", "'2024-01-01' message_date", "'2024-01-02 00:00:00' crawling_date", f"{sender} user")
+    assert _dealt_by_path(CR.latest_records(raw), capsys)
