@@ -37,7 +37,7 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, id_col: str = "doc_i
         sha = lambda data: hashlib.sha256(data).hexdigest()
         for batch in batches:
             for block in blocks(batch.column("text")):
-                ids, ends = encoder.encode_spans(block, *encoder.cut_chunks(block, bits))
+                ids, ends = encoder.encode_chunks(block, bits)
                 each = np.split(ids, ends[:-1])
                 columns = {"doc_id": batch.column("doc_id").slice(block.first_row, block.n), "n_tokens": pa.array([len(x) for x in each], pa.int64())}
                 each = [x.tolist() for x in each]

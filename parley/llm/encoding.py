@@ -3,15 +3,17 @@
 The two tokenizer families used here first part a text into words and then
 encode each word by itself. So texts fall into pieces, at spaces that a rolling
 hash picks. NumPy finds the pieces of a block and their
-hashes; only pieces that the worker has not met reach Python. In those, Latin
-words are found with the patterns below and only new words reach the tokenizer's
-model. The whole tokenizer encodes pieces with other characters.
+hashes, and puts new pieces together from the words in them. Only words that the
+worker has not met reach Python. In those, Latin words are found with the patterns
+below and only new ones reach the tokenizer's model. The whole tokenizer encodes words
+with other characters.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -77,47 +79,34 @@ class _Words(dict):
         return ids
 
 
-class Encoder:
-    """Encodes texts as the tokenizer does without added tokens."""
+class Memory:
+    """Ids of the pieces of text that a worker has met.
 
-    def __init__(self, json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.ended = bool(self.tokenizer.model.end_of_word_suffix)
-        letters, model = byte_letters(), self.tokenizer.model
-        self.words = _Words(lambda w: [t.id for t in model.tokenize("".join([letters[b] for b in w.encode()]))])
-        self.hasher = Hasher()
+    ``keys`` are the pieces' hashes, ascending; the ids of each lie in ``pool`` from ``first`` to ``last``.
+    """
+
+    def __init__(self, dtype: np.dtype):
+        self.dtype = dtype
         self.forget()
 
     def forget(self) -> None:
-        """Known pieces: ascending hashes, and where in ``pool`` the ids of each begin and end."""
         self.keys = np.empty(0, np.uint64)
         self.first = self.last = np.empty(0, np.int64)
         self.pool = np.empty(0, self.dtype)
 
-    def encode_piece(self, piece: bytes) -> list[int]:
-        text = piece.decode()
-        if UNUSUAL.search(text):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-        words = ENDED_WORDS.findall(text.lower()) if self.ended else BYTE_WORDS.findall(text)
-        return self.words[words[0]] if len(words) == 1 else [i for w in words for i in self.words[w]]
-
-    def learn(self, keys: np.ndarray, pieces: list[bytes]) -> None:
-        ids = [self.encode_piece(p) for p in pieces]
-        ends = len(self.pool) + np.cumsum([len(x) for x in ids])
-        starts = np.append(len(self.pool), ends[:-1])
-        self.pool = np.append(self.pool, np.fromiter((i for x in ids for i in x), self.dtype, ends[-1] - len(self.pool)))
+    def learn(self, keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Adds new pieces: their ascending hashes, their ids one after another, and how many each has."""
+        ends = len(self.pool) + np.cumsum(sizes)
+        self.pool = np.append(self.pool, ids)
         at = np.searchsorted(self.keys, keys)
         self.keys = np.insert(self.keys, at, keys)
-        self.first, self.last = np.insert(self.first, at, starts), np.insert(self.last, at, ends)
+        self.first, self.last = np.insert(self.first, at, ends - sizes), np.insert(self.last, at, ends)
+
+    def find(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, encode) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``pool`` the ids of the given pieces begin, and how many they are; valid until the next call.
 
-    def find(self, block: Block, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where in ``pool`` the ids of the given pieces of a block begin, and how many they are; valid until the next call."""
-        hashes = self.hasher.ranges(self.hasher.prefix(block.data), starts, ends)
+        ``encode`` gives the ids and their number for the starts and ends of new pieces.
+        """
         distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
         at = np.searchsorted(self.keys, distinct)
         new = at == len(self.keys)
@@ -126,8 +115,7 @@ class Encoder:
             if len(self.keys) + new.sum() > REMEMBERED_PIECES:
                 self.forget()
                 new[:] = True
-            raw, chosen = block.raw, example[new]
-            self.learn(distinct[new], [raw[a:b] for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())])
+            self.learn(distinct[new], *encode(starts[example[new]], ends[example[new]]))
             at = np.searchsorted(self.keys, distinct)
         return self.first[at][which], (self.last - self.first)[at][which]
 
@@ -136,30 +124,104 @@ class Encoder:
         done = np.cumsum(size)
         return self.pool[np.repeat(first - done + size, size) + np.arange(done[-1] if len(done) else 0)]
 
+
+def part_at(places: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Parts each piece at the ascending ``places`` inside it: starts and ends of the parts, and each piece's first part."""
+    low, high = np.searchsorted(places, starts, "right"), np.searchsorted(places, ends)
+    counts = high - low + 1
+    heads = np.cumsum(counts) - counts
+    inner = np.repeat(low - heads - 1, counts) + np.arange(counts.sum())
+    inner[heads] = 0
+    begins = places[inner] if len(places) else np.zeros(len(inner), np.int64)
+    begins[heads] = starts
+    stops = np.append(begins[1:], 0)
+    stops[heads + counts - 1] = ends
+    return begins, stops, heads
+
+
+class Encoder:
+    """Encodes texts as the tokenizer does without added tokens."""
+
+    def __init__(self, json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_str(json)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.ended = bool(self.tokenizer.model.end_of_word_suffix)
+        letters, model = byte_letters(), self.tokenizer.model
+        self.words = _Words(lambda w: [t.id for t in model.tokenize("".join([letters[b] for b in w.encode()]))])
+        self.hasher = Hasher()
+        #: Single words, and the chunks made of them.
+        self.pieces, self.chunks = Memory(self.dtype), Memory(self.dtype)
+
+    def encode_piece(self, piece: bytes) -> list[int]:
+        text = piece.decode()
+        if UNUSUAL.search(text):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        words = ENDED_WORDS.findall(text.lower()) if self.ended else BYTE_WORDS.findall(text)
+        return self.words[words[0]] if len(words) == 1 else [i for w in words for i in self.words[w]]
+
+    def find(self, block: Block, prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray, memory: Memory | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Where in the memory of pieces the ids of the given ones begin, and how many they are. New ones are encoded as a whole."""
+        memory = memory or self.pieces
+
+        def encode(starts, ends):
+            raw = block.raw
+            ids = [self.encode_piece(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+            return np.fromiter(chain.from_iterable(ids), self.dtype, sizes.sum()), sizes
+        return memory.find(self.hasher.ranges(prefix, starts, ends), starts, ends, encode)
+
     def encode_spans(self, block: Block, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the given pieces of a block, one after another, and where the ids of each text end."""
-        first, size = self.find(block, starts, ends)
-        counts = np.bincount(block.owners(starts), weights=size, minlength=block.n).astype(np.int64)
-        return self.ids_at(first, size), np.cumsum(counts)
+        first, size = self.find(block, self.hasher.prefix(block.data), starts, ends)
+        return self.pieces.ids_at(first, size), self.text_ends(block, starts, size)
 
-    def exact_joins(self, block: Block, cuts: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    def encode_chunks(self, block: Block, bits: int = CHUNK_BITS) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts of a block by way of its chunks, one after another, and where the ids of each text end.
+
+        A chunk that the worker has met gives its ids at once; a new one is put together from its words.
+        """
+        cuts, sure = cut_places(block, bits)
+        prefix = self.hasher.prefix(block.data)
+        starts, ends = self.join_chunks(block, prefix, cuts, sure)
+
+        def encode(starts, ends):
+            begins, stops, heads = part_at(sure, starts, ends)
+            first, size = self.find(block, prefix, begins, stops)
+            return self.pieces.ids_at(first, size), np.add.reduceat(size, heads)
+
+        first, size = self.chunks.find(self.hasher.ranges(prefix, starts, ends), starts, ends, encode)
+        return self.chunks.ids_at(first, size), self.text_ends(block, starts, size)
+
+    @staticmethod
+    def text_ends(block: Block, starts: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return np.cumsum(np.bincount(block.owners(starts), weights=size, minlength=block.n).astype(np.int64))
+
+    def exact_joins(self, block: Block, prefix: np.ndarray, cuts: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
         """Which cuts leave the ids as they are: both sides encoded apart give the ids of both encoded as one."""
-        n = len(cuts)
-        first, size = self.find(block, np.concatenate([lows, lows, cuts]), np.concatenate([highs, cuts, highs]))
-        same = size[:n] == size[n : 2 * n] + size[2 * n :]
-        whole = np.flatnonzero(same)
-        halves = np.stack([whole + n, whole + 2 * n], axis=1).ravel()
-        differ = self.ids_at(first[whole], size[whole]) != self.ids_at(first[halves], size[halves])
+        # Few surroundings recur, so they are not remembered beyond the block.
+        joined = Memory(self.dtype)
+        first, size = self.find(block, prefix, lows, highs, joined)
+        sides = self.find(block, prefix, np.stack([lows, cuts], axis=1).ravel(), np.stack([cuts, highs], axis=1).ravel())
+        same = size == sides[1].reshape(-1, 2).sum(axis=1)
+        whole, both = np.flatnonzero(same), np.repeat(same, 2)
+        differ = joined.ids_at(first[whole], size[whole]) != self.pieces.ids_at(sides[0][both], sides[1][both])
         same[np.repeat(whole, size[whole])[differ]] = False
         return same
 
     def cut_chunks(self, block: Block, bits: int = CHUNK_BITS) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and ends of the chunks of a block; together they cover every text, and their ids are its ids.
+        """Starts and ends of the chunks of a block; together they cover every text, and their ids are its ids."""
+        return self.join_chunks(block, self.hasher.prefix(block.data), *cut_places(block, bits))
+
+    def join_chunks(self, block: Block, prefix: np.ndarray, cuts: np.ndarray, sure: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chunks between those ``cuts`` that leave the ids as they are.
 
         Each join is encoded again with its surroundings, up to the nearest places where words surely
         part. If that gives other ids than its two sides, both chunks become one.
         """
-        cuts, sure = cut_places(block, bits)
         filled = block.ends > block.starts
         begins, stops = block.starts[filled], block.ends[filled]
         cuts = cuts[~np.isin(cuts, begins)]
@@ -168,12 +230,12 @@ class Encoder:
         # Of several cuts between the same two places, which none of them is, only the first is tried.
         single = np.isin(cuts, edges) | np.append(True, lows[1:] != lows[:-1])[: len(cuts)]
         cuts, lows, highs = cuts[single], lows[single], highs[single]
-        starts = np.union1d(begins, cuts[self.exact_joins(block, cuts, lows, highs)])
+        starts = np.union1d(begins, cuts[self.exact_joins(block, prefix, cuts, lows, highs)])
         return starts, np.minimum(np.append(starts[1:], len(block.data)), block.ends[block.owners(starts)])
 
     def encode_block(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block, one after another, and where the ids of each end."""
-        return self.encode_spans(block, *(block.spans(SPACED_WORDS) if self.ended else self.cut_chunks(block)))
+        return self.encode_spans(block, *block.spans(SPACED_WORDS)) if self.ended else self.encode_chunks(block)
 
     def token_bytes(self) -> list[bytes]:
         """The bytes that each id of a byte-level vocabulary stands for."""

@@ -98,6 +98,17 @@ def test_chunks_follow_the_text_and_joins_are_compared():
     assert 10 < len(first) < 100 and first[1:] == second[-len(first) + 1 :]
 
 
+def test_new_chunks_are_put_together_from_known_words(monkeypatch):
+    path, plain = tokenizer("byte_bpe_50k.json")
+    encoder, text = Encoder(Path(path).read_text(encoding="utf-8")), prose(12, 300)
+    seen, encode = [], encoder.encode_piece
+    monkeypatch.setattr(encoder, "encode_piece", lambda piece: (seen.append(piece), encode(piece))[1])
+    ids, ends = encoder.encode_block(Block([text.encode(), b""]))
+    assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids and ends.tolist() == [len(ids)] * 2
+    # Only single words, and the two words around a join, are encoded one by one.
+    assert max(len(piece.split()) for piece in seen) == 2
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     path, plain = tokenizer("word_bpe_49k.json")
     files = idfiles.write_token_files(docs, path, f"file:{tmp_path}/ids", end_id=2, partitions=3, ids_per_file=500)
